@@ -1,0 +1,56 @@
+"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB connection over them."""
+
+import os
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+from roadpulse import session as rp_session
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="roadpulse-tests-")
+    spark = (
+        SparkSession.builder.master("local[4]")
+        .appName("roadpulse-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    spark.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    rp_session.configure(spark)
+    yield spark
+    spark.stop()
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="roadpulse-case-")
