@@ -11,6 +11,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A feed object that repeats a key keeps its last value instead of failing the whole job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Runtime re-planning: coalesces small shuffle partitions and splits skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
