@@ -161,7 +161,7 @@ CHECK_REQUIRED_SQL = """
 SELECT ID, SourceId, LastUpdated, ingestion_time,
        list_filter([CASE WHEN ID IS NULL THEN 'ID' END,
                     CASE WHEN LastUpdated IS NULL THEN 'LastUpdated' END,
-                    CASE WHEN ingestion_time IS NULL THEN 'ingestion_time' END], x -> x IS NOT NULL) AS missing
+                    CASE WHEN ingestion_time IS NULL THEN 'ingestion_time' END], lambda x: x IS NOT NULL) AS missing
 FROM raw_events
 WHERE ID IS NULL OR LastUpdated IS NULL OR ingestion_time IS NULL
 """
