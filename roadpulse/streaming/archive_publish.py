@@ -1,6 +1,7 @@
 """Continuous archive and publish, as two queries with separate checkpoints.
 
-The archive query handles each arriving poll once (a ledger of handled poll ids is checked first): it writes
+The archive query handles each arriving poll once (an append-only ledger of handled poll ids is checked
+first): it writes
 the stamped array of every non-empty valid poll and records the outcome of empty or invalid ones.  The
 publish query streams the archive folder itself, so a poll is published only after its archive file exists,
 and a failed publish never touches the archive.  Published counts go to a second ledger; the two ledgers
@@ -20,8 +21,8 @@ PUBLISH_LEDGER_SCHEMA = "poll_id string, published bigint, rejected bigint"
 
 
 def _write_ledger(rows: DataFrame, ledger: str, batch_id: int) -> None:
-    # One folder per batch, replaced when the batch is replayed.
-    rows.write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
+    # Append-only: a replayed batch writes the same rows again, and readers take distinct rows.
+    rows.write.mode("append").parquet(ledger)
 
 
 def archive_batch(spark: SparkSession, polls: DataFrame, archive_root: str, ledger: str, batch_id: int) -> None:
@@ -75,9 +76,8 @@ def stream_archive_publish(spark: SparkSession, polls: DataFrame, archive_root:
 
 def outcomes(spark: SparkSession, ledgers: str) -> DataFrame:
     """One row per handled poll: ``(poll_id, archived, published, rejected)``."""
-    archived = common.read_optional(spark, f"{ledgers}/archived", ARCHIVE_LEDGER_SCHEMA).select("poll_id", "archived")
-    published = common.read_optional(spark, f"{ledgers}/published", PUBLISH_LEDGER_SCHEMA).select(
-        "poll_id", "published", "rejected")
+    archived = common.read_optional(spark, f"{ledgers}/archived", ARCHIVE_LEDGER_SCHEMA).distinct()
+    published = common.read_optional(spark, f"{ledgers}/published", PUBLISH_LEDGER_SCHEMA).distinct()
     return archived.join(published, "poll_id", "left").select(
         "poll_id", "archived",
         F.coalesce("published", F.lit(0)).cast("bigint").alias("published"),
