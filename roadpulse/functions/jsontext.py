@@ -63,12 +63,16 @@ def json_object(members: list[Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
 
 
-def with_member(record: Column, name: str, literal: Column) -> Column:
-    """The record with key ``name`` set to ``literal``: an existing key keeps its position, a new key is
-    added last; every other key, its value, type, nesting and explicit null are kept."""
-    keys = object_keys(record)
-    texts = text_map(record)
-    variants = variant_map(record)
+def parsed_record(record: Column) -> Column:
+    """``struct(keys, texts, variants)``: the three parses of a record, taken once."""
+    return F.struct(
+        object_keys(record).alias("keys"), text_map(record).alias("texts"), variant_map(record).alias("variants"),
+    )
+
+
+def with_member_parsed(parsed: Column, name: str, literal: Column) -> Column:
+    """``with_member`` over a ``parsed_record`` struct."""
+    keys, texts, variants = parsed["keys"], parsed["texts"], parsed["variants"]
 
     def member(k):
         value = F.when(k == F.lit(name), literal).otherwise(json_literal(texts, variants, k))
@@ -81,6 +85,18 @@ def with_member(record: Column, name: str, literal: Column) -> Column:
     return F.concat(F.lit("{"), body, added, F.lit("}"))
 
 
+def with_member(record: Column, name: str, literal: Column) -> Column:
+    """The record with key ``name`` set to ``literal``: an existing key keeps its position, a new key is
+    added last; every other key, its value, type, nesting and explicit null are kept.  The record is parsed
+    once (inside a one-element array) rather than once per key."""
+    return F.transform(F.array(parsed_record(record)), lambda p: with_member_parsed(p, name, literal))[0]
+
+
+def with_member_each(records: Column, name: str, literal: Column) -> Column:
+    """``with_member`` applied to every record of an array, each record parsed once."""
+    return F.transform(F.transform(records, parsed_record), lambda p: with_member_parsed(p, name, literal))
+
+
 def uuid_text(*parts: Column) -> Column:
     """A UUID-shaped text derived from ``parts``, so a retried task produces the same value."""
     h = F.md5(F.concat_ws("\u0001", *[p.cast("string") for p in parts]))

@@ -266,7 +266,7 @@ def snapshot_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     polls = _polls(spark, tables_dir)
     rejects = snapshots.rejected_polls(polls)
-    tables.write_rejects(rejects, session.fresh_dir(spark, "snapshot-rejects"), by="poll_id")
+    tables.write_rejects(rejects, session.fresh_dir(spark, "snapshot-rejects"))
     return snapshots.snapshot_records(polls)
 
 
@@ -330,7 +330,7 @@ def load_transform_hook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default load-time transform over every lake line; unparseable lines are quarantined."""
     _start(spark)
     passed, rejects = typed_load.load_transform_hook(_lake_lines(spark, tables_dir).drop("poll_day"))
-    tables.write_rejects(rejects, session.fresh_dir(spark, "hook-rejects"), by="file_name")
+    tables.write_rejects(rejects, session.fresh_dir(spark, "hook-rejects"))
     return passed
 
 
@@ -338,7 +338,7 @@ def raw_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lake line typed into raw rows; lines that do not type are written to rejects."""
     _start(spark)
     rows, rejects = typed_load.raw_typed_load(_lake_lines(spark, tables_dir))
-    tables.write_rejects(rejects, session.fresh_dir(spark, "typed-rejects"), by="file_name")
+    tables.write_rejects(rejects, session.fresh_dir(spark, "typed-rejects"))
     return rows
 
 
@@ -424,9 +424,8 @@ def snapshots_to_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _count_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined payloads (each poll once) plus rejected lines."""
-    from roadpulse.streaming.common import read_optional
-    payloads = read_optional(spark, f"{root}/payloads", "poll_id string, reason string")
-    lines = read_optional(spark, f"{root}/lines", "file_name string, line_no int, reason string")
+    payloads = tables.read_rejects(spark, f"{root}/payloads", "poll_id string, polled_at timestamp, reason string")
+    lines = tables.read_rejects(spark, f"{root}/lines", "file_name string, line_no int, line string, reason string")
     payload_count = payloads.agg(F.countDistinct("poll_id").alias("n"))
     line_count = lines.agg(F.count(F.lit(1)).alias("n"))
     return payload_count.unionByName(line_count).agg(F.sum("n").cast("bigint").alias("rows"))
@@ -456,7 +455,7 @@ def message_project(spark: SparkSession, tables_dir: str, now=None) -> DataFrame
     """Feed records projected to the 24-field message; rejects are written with their missing keys."""
     _start(spark)
     projected, rejects = messages.project(snapshots.snapshot_records(_polls(spark, tables_dir)), now)
-    tables.write_rejects(rejects, session.fresh_dir(spark, "message-rejects"), by="poll_id")
+    tables.write_rejects(rejects, session.fresh_dir(spark, "message-rejects"))
     return projected
 
 
@@ -474,7 +473,7 @@ def messages_decode(spark: SparkSession, tables_dir: str, now=None) -> DataFrame
     """Topic values decoded into event rows; bad messages are written to rejects."""
     _start(spark)
     events, rejects = messages.decode(_topic_records(spark, tables_dir), now)
-    tables.write_rejects(rejects, session.fresh_dir(spark, "decode-rejects"), by="partition")
+    tables.write_rejects(rejects, session.fresh_dir(spark, "decode-rejects"))
     return events
 
 

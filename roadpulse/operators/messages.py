@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.functions import jsontext, times
+from roadpulse.operators.columns import computed_once
 
 NOT_JSON = "not JSON"
 UNKNOWN_KEY = "unknown key"
@@ -35,10 +36,10 @@ def _missing_keys(keys: Column, required: list[str]) -> Column:
 
 
 def _with_message_parts(records: DataFrame) -> DataFrame:
-    return records.withColumns({
+    return computed_once(records.withColumns({
         "_keys": jsontext.object_keys(F.col("record")),
         "_texts": jsontext.text_map(F.col("record")),
-    }).withColumn("_missing", _missing_keys(F.col("_keys"), schemas.MESSAGE_FIELDS))
+    }).withColumn("_missing", _missing_keys(F.col("_keys"), schemas.MESSAGE_FIELDS)))
 
 
 def project(records: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +97,7 @@ def _decoded(topic_records: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(F.col("_keys"), allowed)) > 0, F.lit(UNKNOWN_KEY))
         .when(F.size(_missing_keys(F.col("_keys"), schemas.MESSAGE_FIELDS)) > 0, F.lit(MISSING_KEY))
     )
-    return parts.withColumn("reason", reason)
+    return computed_once(parts.withColumn("reason", reason))
 
 
 def decode(topic_records: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:

@@ -13,13 +13,13 @@ from roadpulse.operators import snapshots
 DEFAULT_REGION_LIMIT = 12
 
 
-def _value_or_unknown(record: Column, key: str) -> Column:
-    m = F.from_json(record, jsontext.TEXT_MAP)
-    return F.when(F.map_contains_key(m, key), m[key]).otherwise(F.lit("Unknown"))
+def _value_or_unknown(texts: Column, key: str) -> Column:
+    return F.when(F.map_contains_key(texts, key), texts[key]).otherwise(F.lit("Unknown"))
 
 
 def _distinct_values(key: str) -> Column:
-    return F.array_distinct(F.transform("_records", lambda r: _value_or_unknown(r, key)))
+    texts = F.transform("_records", jsontext.text_map)  # each record parsed once
+    return F.array_distinct(F.transform(texts, lambda m: _value_or_unknown(m, key)))
 
 
 def _counts() -> list[Column]:

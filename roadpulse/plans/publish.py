@@ -30,7 +30,7 @@ def publish_records(records: DataFrame, sink: TopicSink, now=None) -> tuple[int,
     values, rejects = messages.encode_records(records, now)
     sent = topic.publish(values.select("value"), sink.topic, sink.format, sink.options, sink.path)
     if sink.rejects:
-        tables.write_rejects(rejects, sink.rejects, by="poll_id")
+        tables.write_rejects(rejects, sink.rejects)
     return sent, rejects
 
 

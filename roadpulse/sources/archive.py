@@ -21,7 +21,7 @@ def archive_arrays(parsed: DataFrame) -> DataFrame:
     """``(archive_time, poll_id, array)`` for valid, non-empty parsed polls; records are stamped in place
     on the array, without splitting the poll."""
     stamp = snapshots.stamp_text(F.col("polled_at"))
-    stamped = F.transform("records", lambda r: jsontext.with_member(r, "ingestion_time", stamp))
+    stamped = jsontext.with_member_each(F.col("records"), "ingestion_time", stamp)
     return parsed.where(F.size("records") > 0).select(
         times.archive_label(F.col("polled_at")).alias("archive_time"),
         "poll_id",

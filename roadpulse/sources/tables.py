@@ -1,5 +1,6 @@
 """Reading the input tables and the library's own tables."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,15 @@ def raw_columns(df: DataFrame) -> DataFrame:
 def write_raw(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write raw rows partitioned by ``updated_day``, the UTC day of ``LastUpdated``.
 
-    ``updated_day`` is added when missing.  With ``mode='overwrite'`` only the partitions present in ``df``
-    are replaced (dynamic partition overwrite); every other day stays as it was.
+    ``updated_day`` is added when missing.  Rows are rebalanced by day first, so each day is written by as
+    few tasks as its size needs (adaptive execution splits a large day and merges small ones) instead of
+    every task writing a small file into every day.  With ``mode='overwrite'`` only the partitions present
+    in ``df`` are replaced (dynamic partition overwrite); every other day stays as it was.
     """
     if schemas.PARTITION_COLUMN not in df.columns:
         df = df.withColumn(schemas.PARTITION_COLUMN, F.to_date("LastUpdated"))
-    writer = df.select(*schemas.RAW_COLUMNS, schemas.PARTITION_COLUMN).write.mode(mode)
+    rows = df.select(*schemas.RAW_COLUMNS, schemas.PARTITION_COLUMN).hint("rebalance", schemas.PARTITION_COLUMN)
+    writer = rows.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(schemas.PARTITION_COLUMN).parquet(path)
@@ -44,8 +48,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_rejects(df: DataFrame, path: str, by: str) -> None:
-    """Record rejected input, replacing earlier rejects of the same source unit (``by``) so a rerun of
-    the same input leaves the rejects unchanged."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+def write_rejects(df: DataFrame, path: str) -> None:
+    """Record rejected input.  Rejects are append-only: rerunning the same input appends the same rows
+    again, and ``read_rejects`` returns distinct rows, so a rerun leaves the rejects unchanged."""
+    df.write.mode("append").parquet(path)
+
+
+def read_rejects(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Distinct rejected rows written to ``path`` (empty when none were written)."""
+    try:
+        return spark.read.schema(schema).parquet(path).distinct()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -145,11 +145,12 @@ def test_ingest_rerun_changes_nothing(spark, sf0001, scratch_dir):
     paths = ingest.IngestPaths(*(os.path.join(scratch_dir, n) for n in ("lake", "raw", "rejects")))
     ingest.ingest_snapshots(spark, polls, paths)
     first = sorted(map(_raw_tuple, (r.asDict() for r in tables.read_raw(spark, paths.raw).collect())), key=repr)
-    rejects_first = spark.read.parquet(f"{paths.rejects}/lines").count()
+    rejects_schema = "file_name string, line_no int, line string, reason string"
+    rejects_first = tables.read_rejects(spark, f"{paths.rejects}/lines", rejects_schema).count()
     ingest.ingest_snapshots(spark, polls.unionByName(polls), paths)
     second = sorted(map(_raw_tuple, (r.asDict() for r in tables.read_raw(spark, paths.raw).collect())), key=repr)
     assert first == second
-    assert spark.read.parquet(f"{paths.rejects}/lines").count() == rejects_first
+    assert tables.read_rejects(spark, f"{paths.rejects}/lines", rejects_schema).count() == rejects_first
 
 
 def _raw_table_rows(tables_dir):
