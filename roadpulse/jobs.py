@@ -76,8 +76,9 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _built_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Rebuild one model table (with the fact table it is built from) and read it back."""
     target = materialize.ModelTables(session.fresh_dir(spark, "models"))
-    materialize.build_models(spark, _raw(spark, tables_dir), target)
+    materialize.build_models(spark, _raw(spark, tables_dir), target, names=[name])
     return materialize.read_model(spark, target, name)
 
 
@@ -209,8 +210,10 @@ def approx_distinct_events_by_county(spark: SparkSession, tables_dir: str) -> Da
 # --- data quality -----------------------------------------------------------------------------------------
 
 def _fact_and_dim(spark, tables_dir):
-    staged = _staging(spark, tables_dir)
-    return models.fact_events(staged), models.dim_events(staged)
+    """Fact and dimension built once from raw and read back, as the key checks run on stored models."""
+    target = materialize.ModelTables(session.fresh_dir(spark, "models"))
+    materialize.build_models(spark, _raw(spark, tables_dir), target, names=["fact_events", "dim_events"])
+    return spark.read.parquet(target.path("fact_events")), spark.read.parquet(target.path("dim_events"))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,9 +253,7 @@ def source_freshness(spark: SparkSession, tables_dir: str, as_of=None,
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per data-quality check over raw and the models, eight rows."""
     _start(spark)
-    raw = _raw(spark, tables_dir)
-    staged = models.staging_events(raw)
-    return quality.quality_report(raw, models.fact_events(staged), models.dim_events(staged))
+    return quality.quality_report(_raw(spark, tables_dir), *_fact_and_dim(spark, tables_dir))
 
 
 # --- feed snapshots ---------------------------------------------------------------------------------------
