@@ -163,7 +163,12 @@ def _float_text(t):
         return None
 
 
+ISO_DATE_TIME = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?")
+
+
 def _ts_text(t):
+    if not ISO_DATE_TIME.fullmatch(t):
+        return None
     try:
         return as_utc(datetime.datetime.fromisoformat(t.strip()))
     except ValueError:

@@ -191,3 +191,27 @@ def test_raw_rebuild_from_lake(spark, tables_dir):
     typed, _ = _typed_lines(table_rows(tables_dir, "lake_lines"))
     got = [_raw_tuple(r.asDict()) for r in jobs.raw_rebuild_from_lake(spark, tables_dir).collect()]
     assert_multiset_equal(got, _distinct(typed))
+
+
+def test_typed_load_cases(spark):
+    # Made-up lake lines for the test: each breaks one typing rule.
+    base = {k: "Unknown" for k in brute.LAKE_KEYS}
+    base.update(ID=7, LastUpdated="2026-10-30T01:00:00", ingestion_time="2026-10-30T01:00:00", processing_time=None)
+    cases = {
+        "ok": dict(base, Latitude="42.5", Reported=1788825600, IsFullClosure="true"),
+        "ID": dict(base, ID="abc"),
+        "LastUpdated": dict(base, LastUpdated=2026),
+        "Reported": dict(base, Reported="soon"),
+        "Latitude": dict(base, Latitude=""),
+        "IsFullClosure": dict(base, IsFullClosure="yes"),
+        "ingestion_time": dict(base, ingestion_time=None),
+        "processing_time": dict(base, processing_time="later"),
+    }
+    rows = [(name, i, brute.json.dumps(line)) for i, (name, line) in enumerate(cases.items())]
+    rows.append(("json", 99, '{"ID": 1,'))
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    loaded, rejects = typed_load.raw_typed_load(lines)
+    assert {r.file_name: r.reason for r in rejects.collect()} == {n: n for n in list(cases)[1:] + ["json"]}
+    row = loaded.first()
+    assert (row.ID, row.Latitude, row.Reported, row.IsFullClosure, row.Severity) == (7, 42.5, 1788825600, True, "Unknown")
+    assert row.updated_day == datetime.date(2026, 10, 30)
