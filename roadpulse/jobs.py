@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas, session
 from roadpulse.operators import dedup, messages, profiling, quality, rides, snapshots, typed_load
-from roadpulse.plans import dashboards, ingest, materialize, models, publish
+from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish
 from roadpulse.sources import archive, lake, tables
 
 LIVE_SELECTION = None  # the live map's drop-down starts with no selection: every type counts
@@ -207,6 +207,27 @@ def approx_distinct_events_by_county(spark: SparkSession, tables_dir: str) -> Da
     return dashboards.approx_distinct_events_by_county(_staging(spark, tables_dir))
 
 
+def report_county_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions and distinct events per local day, event type and county label."""
+    _start(spark)
+    return insights.report_county_daily(_staging(spark, tables_dir))
+
+
+def event_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: first and last update and ingestion, versions and distinct positions."""
+    _start(spark)
+    return insights.event_lifecycle(_staging(spark, tables_dir))
+
+
+def stale_live_events(spark: SparkSession, tables_dir: str, as_of=None,
+                      max_age_seconds: int = insights.DEFAULT_STALE_SECONDS) -> DataFrame:
+    """Live-map rows whose current version is older than a week at ``as_of`` (default: the newest update in
+    the report)."""
+    _start(spark)
+    live = _live_report(spark, tables_dir)
+    return insights.stale_live_events(live, as_of or insights.newest_update(live), max_age_seconds)
+
+
 # --- data quality -----------------------------------------------------------------------------------------
 
 def _fact_and_dim(spark, tables_dir):

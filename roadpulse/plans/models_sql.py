@@ -217,3 +217,28 @@ counts AS (
   UNION ALL SELECT 'coordinates', (SELECT count(*) FROM coords))
 SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM counts
 """
+
+REPORT_COUNTY_DAILY_SQL = f"""
+WITH staging AS ({STAGING_EVENTS_SQL})
+SELECT CAST(timezone('America/Chicago', ingestion_time) AS DATE) AS local_day, EventType,
+       coalesce(County, 'Not Specified') AS County, count(*) AS data_points, count(DISTINCT ID) AS events
+FROM staging
+GROUP BY 1, 2, 3
+"""
+
+EVENT_LIFECYCLE_SQL = f"""
+WITH staging AS ({STAGING_EVENTS_SQL})
+SELECT ID, EventType, min(LastUpdated) AS first_updated, max(LastUpdated) AS last_updated,
+       min(ingestion_time) AS first_ingested, max(ingestion_time) AS last_ingested, count(*) AS versions,
+       count(DISTINCT (RoadwayName, Latitude, Longitude)) AS positions
+FROM staging
+GROUP BY 1, 2
+"""
+
+STALE_LIVE_EVENTS_SQL = f"""
+WITH live AS ({REPORT_LIVE_SQL}), newest AS (SELECT max(max_date) AS as_of FROM live)
+SELECT ID, RoadwayName, Latitude, Longitude, EventType, "current_date",
+       epoch(as_of)::BIGINT - epoch("current_date")::BIGINT AS age_seconds
+FROM live, newest
+WHERE epoch(as_of)::BIGINT - epoch("current_date")::BIGINT > 604800
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import jobs, schemas
 from roadpulse.operators import dedup, quality
-from roadpulse.plans import dashboards, models, models_sql
+from roadpulse.plans import dashboards, insights, models, models_sql
 from tests import oracle
 
 
@@ -62,6 +62,19 @@ DASH_CASES = {
 }
 
 
+INSIGHT_CASES = {
+    "report_county_daily": (lambda raw: insights.report_county_daily(models.staging_events(raw)),
+                            models_sql.REPORT_COUNTY_DAILY_SQL),
+    "event_lifecycle": (lambda raw: insights.event_lifecycle(models.staging_events(raw)),
+                        models_sql.EVENT_LIFECYCLE_SQL),
+}
+DASH_CASES.update(INSIGHT_CASES)
+
+
+def test_stale_live_events_matches_sql(spark, tables_dir, duck):
+    oracle.assert_same_rows(jobs.stale_live_events(spark, tables_dir), duck, models_sql.STALE_LIVE_EVENTS_SQL)
+
+
 @pytest.mark.parametrize("name", sorted(CASES) + sorted(DASH_CASES))
 def test_matches_sql(spark, tables_dir, duck, name):
     build, sql = {**CASES, **DASH_CASES}[name]
