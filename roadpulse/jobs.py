@@ -112,6 +112,62 @@ def report_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _built_model(spark, tables_dir, "report_live")
 
 
+def raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table's 26 data columns (the ``updated_day`` partition column is left out)."""
+    _start(spark)
+    return _raw(spark, tables_dir)
+
+
+def filter_roadway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with a roadway: the rows staging ranks (empty, blank and 'Unknown' names stay)."""
+    _start(spark)
+    return _raw(spark, tables_dir).where(F.col("RoadwayName").isNotNull())
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both keys of every staging row: ``event_id`` of the version and ``traffic_event_key`` of the event."""
+    from roadpulse.functions import keys
+    _start(spark)
+    return _staging(spark, tables_dir).select(
+        "ID", "LastUpdated", "EventType", "event_id", keys.traffic_event_key().alias("traffic_event_key"))
+
+
+def latest_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging reduced to each event's last-ingested version (latest ``LastUpdated`` among equal times)."""
+    _start(spark)
+    return dedup.latest_per_event(_staging(spark, tables_dir))
+
+
+def count_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions per local refresh time, event type and county label, unordered."""
+    _start(spark)
+    return _county_report(spark, tables_dir)
+
+
+def sort_county_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The county counts in report order: time ascending (nulls first), then versions descending."""
+    _start(spark)
+    return _county_report(spark, tables_dir, ordered=True)
+
+
+def count_by_roadway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions per event type and roadway label."""
+    _start(spark)
+    return models.report_type(_staging(spark, tables_dir))
+
+
+def count_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions and newest update per event position."""
+    _start(spark)
+    return models.count_by_location(_staging(spark, tables_dir))
+
+
+def join_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event positions joined to their event's current version (the live report by its definition)."""
+    _start(spark)
+    return models.join_latest_update(_staging(spark, tables_dir))
+
+
 def materialize_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model build over the raw table: ``(model, rows)`` per model."""
     _start(spark)
@@ -302,6 +358,25 @@ def carry_forward_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.carry_forward_updated(_polls(spark, tables_dir))
 
 
+def id_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed record, its ``ID`` text, or a generated UUID text when the key is absent."""
+    _start(spark)
+    return snapshots.id_fallback(snapshots.snapshot_records(_polls(spark, tables_dir)))
+
+
+def batch_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll: its lake day folder, lake file name and archive label, all from the poll time (UTC)."""
+    from roadpulse.functions import times
+    _start(spark)
+    polls = _polls(spark, tables_dir).select("poll_id", "polled_at").distinct()
+    return polls.select(
+        "poll_id",
+        times.day_folder(F.col("polled_at")).alias("poll_day"),
+        times.lake_file_name(F.col("polled_at"), F.col("poll_id")).alias("lake_file"),
+        times.archive_label(F.col("polled_at")).alias("archive_time"),
+    )
+
+
 def stamp_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     return snapshots.stamp_ingestion(_polls(spark, tables_dir))

@@ -110,6 +110,18 @@ def _fallback_id() -> Column:
     return jsontext.uuid_text(F.col("poll_id"), F.col("pos"))
 
 
+def id_fallback(records: DataFrame) -> DataFrame:
+    """``(poll_id, pos, ID, generated)``: the record's ``ID`` as text, or a UUID text derived from poll and
+    position when the key is absent (an explicit null stays null)."""
+    parsed = records.withColumns({
+        "_keys": jsontext.object_keys(F.col("record")),
+        "_texts": jsontext.text_map(F.col("record")),
+    })
+    return parsed.select(
+        "poll_id", "pos", normalized_text("ID").alias("ID"), (~_present("ID")).alias("generated"),
+    )
+
+
 def normalized_text(key: str) -> Column:
     """Text value of one allow-listed key after normalisation.
 

@@ -79,6 +79,27 @@ def report_type(staging: DataFrame) -> DataFrame:
     )
 
 
+def count_by_location(staging: DataFrame) -> DataFrame:
+    """Versions and newest update per event position ``(ID, roadway label, Latitude, Longitude, EventType)``."""
+    return staging.groupBy(
+        "ID", labels.label_missing(F.col("RoadwayName")).alias("RoadwayName"), "Latitude", "Longitude", "EventType",
+    ).agg(F.count(F.lit(1)).alias("data_points"), F.max("LastUpdated").alias("max_date"))
+
+
+def join_latest_update(staging: DataFrame) -> DataFrame:
+    """The live report written as its definition: positions left-joined to each event's current version on
+    plain equality of ``(ID, EventType)``, so a null type matches nothing.  ``report_live`` computes the same
+    rows with one pass over staging; this form joins two aggregates of it."""
+    latest = dedup.latest_per_event(staging).select(
+        F.col("ID").alias("_id"), F.col("EventType").alias("_type"), F.col("LastUpdated").alias("current_date"))
+    positions = count_by_location(staging)
+    joined = positions.join(
+        latest, (positions["ID"] == latest["_id"]) & (positions["EventType"] == latest["_type"]), "left")
+    return joined.select(
+        "ID", "RoadwayName", "Latitude", "Longitude", "EventType", "data_points", "max_date", "current_date",
+    )
+
+
 def report_live(staging: DataFrame) -> DataFrame:
     """Per event position: its versions, newest update there, and the update time of the event's current
     version.

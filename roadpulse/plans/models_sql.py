@@ -242,3 +242,32 @@ SELECT ID, RoadwayName, Latitude, Longitude, EventType, "current_date",
 FROM live, newest
 WHERE epoch(as_of)::BIGINT - epoch("current_date")::BIGINT > 604800
 """
+
+RAW_SCAN_SQL = f"SELECT {_RAW_COLUMNS} FROM raw_events\n"
+
+FILTER_ROADWAY_SQL = f"SELECT {_RAW_COLUMNS} FROM raw_events WHERE RoadwayName IS NOT NULL\n"
+
+SURROGATE_KEYS_SQL = f"""
+WITH staging AS ({STAGING_EVENTS_SQL})
+SELECT ID, LastUpdated, EventType, event_id,
+       md5(coalesce(CAST(ID AS VARCHAR), {_NULL}) || '-' || coalesce(EventType, {_NULL})) AS traffic_event_key
+FROM staging
+"""
+
+LATEST_PER_EVENT_SQL = f"""
+WITH staging AS ({STAGING_EVENTS_SQL})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ID, EventType ORDER BY ingestion_time DESC NULLS LAST, LastUpdated DESC NULLS LAST) AS rn
+  FROM staging)
+WHERE rn = 1
+"""
+
+COUNT_BY_COUNTY_SQL = _COUNTY_REPORT
+
+COUNT_BY_LOCATION_SQL = f"""
+WITH staging AS ({STAGING_EVENTS_SQL})
+SELECT ID, coalesce(RoadwayName, 'Not Specified') AS RoadwayName, Latitude, Longitude, EventType,
+       count(*) AS data_points, max(LastUpdated) AS max_date
+FROM staging GROUP BY 1, 2, 3, 4, 5
+"""

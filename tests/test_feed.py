@@ -112,3 +112,20 @@ def test_region_list_limit(spark):
     polls = spark.createDataFrame([("p1", None, payload)], "poll_id string, polled_at timestamp, payload string")
     assert profiling.profile_region_list(polls).first().regions is None
     assert profiling.profile_region_list(polls, limit=13).first().regions == [f"R{i:02d}" for i in range(13)]
+
+
+def test_id_fallback_and_batch_labels(spark, tables_dir):
+    got = {(r.poll_id, r.pos): (r.ID, r.generated) for r in jobs.id_fallback(spark, tables_dir).collect()}
+    for p in _polls(tables_dir):
+        for pos, rec in enumerate(brute.poll_records(p["payload"]) or []):
+            value, generated = got[(p["poll_id"], pos)]
+            if "ID" in rec:
+                assert not generated and same_text(value, brute.text_of(rec["ID"]))
+            else:
+                assert generated and UUID_RE.match(value)
+    labels = {r.poll_id: r for r in jobs.batch_labels(spark, tables_dir).collect()}
+    for p in _polls(tables_dir):
+        t = brute.as_utc(p["polled_at"])
+        row = labels[p["poll_id"]]
+        assert row.poll_day == t.strftime("%Y%m%d") and row.archive_time == t.strftime("%Y%m%d_%H%M%S")
+        assert row.lake_file.startswith(f"events-{t.strftime('%Y%m%d-%H%M%S')}-") and row.lake_file.endswith(".json")

@@ -249,3 +249,33 @@ def test_source_freshness(spark, golden_raw):
     assert row.stale is True
     empty = quality.source_freshness(golden_raw.limit(0), as_of, 10).first()
     assert tuple(empty) == (None, None, None)
+
+
+INVENTORY_CASES = {
+    "raw_scan": (jobs.raw_scan, models_sql.RAW_SCAN_SQL),
+    "filter_roadway": (jobs.filter_roadway, models_sql.FILTER_ROADWAY_SQL),
+    "surrogate_keys": (jobs.surrogate_keys, models_sql.SURROGATE_KEYS_SQL),
+    "latest_per_event": (jobs.latest_per_event, models_sql.LATEST_PER_EVENT_SQL),
+    "count_by_county": (jobs.count_by_county, models_sql.COUNT_BY_COUNTY_SQL),
+    "count_by_location": (jobs.count_by_location, models_sql.COUNT_BY_LOCATION_SQL),
+    "join_latest_update": (jobs.join_latest_update, models_sql.REPORT_LIVE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(INVENTORY_CASES))
+def test_inventory_jobs_match_sql(spark, tables_dir, duck, name):
+    job, sql = INVENTORY_CASES[name]
+    oracle.assert_same_rows(job(spark, tables_dir), duck, sql)
+
+
+def test_live_report_forms_agree(spark, tables_dir):
+    staged = models.staging_events(_raw(spark, tables_dir))
+    one_pass, joined = models.report_live(staged), models.join_latest_update(staged)
+    assert one_pass.exceptAll(joined).count() == 0 and joined.exceptAll(one_pass).count() == 0
+
+
+def test_sorted_county_report_order(spark, sf001):
+    rows = jobs.sort_county_report(spark, sf001).collect()
+    keys = [((r.DataRefreshedDate is not None), r.DataRefreshedDate or datetime.datetime.min, -r.data_points)
+            for r in rows]
+    assert keys == sorted(keys)
