@@ -42,15 +42,20 @@ def json_type(variants: Column, key) -> Column:
     return F.schema_of_variant(variants[key])
 
 
-def is_number_type(type_name: Column) -> Column:
-    return type_name.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
+def is_number(variants: Column, key) -> Column:
+    """Whether a value is a JSON number: its JSON text starts with a digit or a minus sign."""
+    return F.to_json(variants[key]).rlike(r"^-?[0-9]")
 
 
 def json_literal(texts: Column, variants: Column, key) -> Column:
-    """The JSON literal of ``key``'s value, or null when the key is absent."""
-    type_name = json_type(variants, key)
-    nested = type_name.startswith("OBJECT") | type_name.startswith("ARRAY")
-    return F.when(nested, texts[key]).otherwise(F.to_json(variants[key]))
+    """The JSON literal of ``key``'s value, or null when the key is absent.
+
+    Scalars are written from the variant (strings quoted and escaped); objects and arrays keep the text they
+    were parsed from, so nested keys stay in their original order.
+    """
+    scalar = F.to_json(variants[key])
+    nested = scalar.startswith("{") | scalar.startswith("[")
+    return F.when(nested, texts[key]).otherwise(scalar)
 
 
 def json_member(name: str, literal: Column) -> Column:

@@ -20,20 +20,25 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def _all_objects(payload: Column) -> Column:
-    elements = F.from_json(payload, "array<variant>")
-    return F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+def _valid(payload: Column) -> Column:
+    """True when the payload is a JSON array whose elements are all objects (``[]`` included).
+
+    Parsed as an array of maps, a payload that is not an array, or holds a non-object element, gives null;
+    a JSON ``null`` element gives a null map.
+    """
+    maps = F.from_json(payload, "array<map<string,string>>")
+    # forall over a null array is null: one reference to the parse covers both cases.
+    return F.coalesce(F.forall(maps, lambda m: m.isNotNull()), F.lit(False))
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """``(poll_id, polled_at, records, valid)``: ``records`` holds each element's JSON text in array order;
     ``valid`` is true when the payload is a JSON array whose elements are all objects (``[]`` included)."""
     payload = F.col("payload")
-    valid = F.coalesce(F.json_array_length(payload).isNotNull() & _all_objects(payload), F.lit(False))
     return polls.select(
         "poll_id", "polled_at",
         F.from_json(payload, "array<string>").alias("records"),
-        valid.alias("valid"),
+        _valid(payload).alias("valid"),
     )
 
 
@@ -44,11 +49,7 @@ def valid_polls(polls: DataFrame) -> DataFrame:
 
 def rejected_polls(polls: DataFrame) -> DataFrame:
     """Distinct polls whose payload is not a JSON array of objects, with the reason."""
-    parsed = distinct_polls(polls).select(
-        "poll_id", "polled_at", "payload",
-        F.coalesce(F.json_array_length("payload").isNotNull() & _all_objects(F.col("payload")),
-                   F.lit(False)).alias("valid"),
-    )
+    parsed = distinct_polls(polls).select("poll_id", "polled_at", "payload", _valid(F.col("payload")).alias("valid"))
     return parsed.where(~F.col("valid")).select("poll_id", "polled_at", "payload", F.lit(BAD_PAYLOAD).alias("reason"))
 
 
@@ -72,9 +73,8 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 def own_update_time() -> Column:
     """A record's own ``LastUpdated``: a JSON number of Unix seconds within years 1 to 9999, else null."""
-    type_name = jsontext.json_type(F.col("_variants"), "LastUpdated")
     seconds = F.col("_texts")["LastUpdated"].try_cast("decimal(38,6)")
-    return F.when(jsontext.is_number_type(type_name), times.seconds_to_timestamp_checked(seconds))
+    return F.when(jsontext.is_number(F.col("_variants"), "LastUpdated"), times.seconds_to_timestamp_checked(seconds))
 
 
 def with_update_time(records: DataFrame, carry_forward: bool = True) -> DataFrame:

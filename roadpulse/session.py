@@ -12,6 +12,9 @@ SESSION_SETTINGS = {
     # A feed object that repeats a key keeps its last value instead of failing the whole job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Generated code above HotSpot's 8000-byte JIT limit would run interpreted; such stages fall back to
+    # per-operator code instead (the wide JSON projections of the feed jobs exceed it).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Runtime re-planning: coalesces small shuffle partitions and splits skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
