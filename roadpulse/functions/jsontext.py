@@ -5,7 +5,7 @@ A record is a JSON object held as text.  Three parses of it are combined:
 * ``json_object_keys`` gives the keys in payload order (null when the text is not an object);
 * ``from_json(..., map<string,string>)`` gives each value's text: strings unquoted, numbers as written,
   objects as compact JSON in their original key order;
-* ``from_json(..., map<string,variant>)`` gives each value's JSON type.
+* ``from_json(..., map<string,variant>)`` gives each value's JSON type, visible in its JSON text.
 
 From these a value's JSON literal is its text for objects and arrays (keeping nested key order) and the
 variant's JSON for scalars (strings quoted and escaped, numbers, booleans, null).
@@ -36,12 +36,6 @@ def json_quote(text: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
 
 
-def json_type(variants: Column, key) -> Column:
-    """JSON type of one value: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN``,
-    ``OBJECT<...>``, ``ARRAY<...>``, ``VOID`` for an explicit null, or null when the key is absent."""
-    return F.schema_of_variant(variants[key])
-
-
 def is_number(variants: Column, key) -> Column:
     """Whether a value is a JSON number: its JSON text starts with a digit or a minus sign."""
     return F.to_json(variants[key]).rlike(r"^-?[0-9]")

@@ -178,46 +178,55 @@ def materialize_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- dashboards -------------------------------------------------------------------------------------------
 
 def dash_rows_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar chart data: county-report rows per event type (rows, not versions or events)."""
     _start(spark)
     return dashboards.rows_by_type(_county_report(spark, tables_dir))
 
 
 def dash_rows_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pie chart data: county-report rows per county label."""
     _start(spark)
     return dashboards.rows_by_county(_county_report(spark, tables_dir))
 
 
 def dash_total_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'Total Events' scorecard: the number of county-report rows."""
     _start(spark)
     return dashboards.total_events(_county_report(spark, tables_dir))
 
 
 def dash_refreshed_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh scorecard: the earliest local refresh time in the county report."""
     _start(spark)
     return dashboards.refreshed_date(_county_report(spark, tables_dir))
 
 
 def dash_county_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County by type matrix of summed versions for roadwork, accidentsAndIncidents and closures."""
     _start(spark)
     return dashboards.county_type_pivot(_county_report(spark, tables_dir))
 
 
 def dash_type_treemap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treemap data: summed versions per event type of the county report."""
     _start(spark)
     return dashboards.type_treemap(_county_report(spark, tables_dir))
 
 
 def dash_type_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live map drop-down choices: event types with summed versions of the live report."""
     _start(spark)
     return dashboards.type_options(_live_report(spark, tables_dir))
 
 
 def dash_live_total(spark: SparkSession, tables_dir: str, selection=LIVE_SELECTION) -> DataFrame:
+    """'Total Events' on the live map: live-report rows under the type selection (none: all rows)."""
     _start(spark)
     return dashboards.live_total(_live_report(spark, tables_dir), selection)
 
 
 def dash_map_points(spark: SparkSession, tables_dir: str, selection=LIVE_SELECTION) -> DataFrame:
+    """Live map points: distinct location text, roadway and type under the type selection."""
     _start(spark)
     return dashboards.map_points(_live_report(spark, tables_dir), selection)
 
@@ -294,26 +303,31 @@ def _fact_and_dim(spark, tables_dir):
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated event_id in the fact table or traffic_event_key in the dimension (empty passes)."""
     _start(spark)
     return quality.check_unique(*_fact_and_dim(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact or dimension rows whose key is null (empty passes)."""
     _start(spark)
     return quality.check_not_null(*_fact_and_dim(spark, tables_dir))
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows lacking ID, LastUpdated or ingestion_time, with the missing names."""
     _start(spark)
     return quality.check_required(_raw(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event types and directions outside the documented lists, with row counts."""
     _start(spark)
     return quality.check_accepted_values(_raw(spark, tables_dir))
 
 
 def check_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with a latitude or longitude outside the valid degree ranges."""
     _start(spark)
     return quality.check_coordinates(_raw(spark, tables_dir))
 
@@ -349,11 +363,13 @@ def snapshot_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records normalised to the 26 allow-listed fields as text."""
     _start(spark)
     return snapshots.normalize_defaults(_polls(spark, tables_dir))
 
 
 def carry_forward_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed record, its effective update time (own, carried within the poll, or poll time)."""
     _start(spark)
     return snapshots.carry_forward_updated(_polls(spark, tables_dir))
 
@@ -378,6 +394,7 @@ def batch_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stamp_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records with ingestion_time set to their poll time as ISO text."""
     _start(spark)
     return snapshots.stamp_ingestion(_polls(spark, tables_dir))
 
@@ -557,6 +574,7 @@ def message_project(spark: SparkSession, tables_dir: str, now=None) -> DataFrame
 
 
 def messages_encode(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Feed records encoded as UTF-8 JSON event messages in declared field order."""
     _start(spark)
     values, _ = messages.encode_records(snapshots.snapshot_records(_polls(spark, tables_dir)), now)
     return values
@@ -575,6 +593,7 @@ def messages_decode(spark: SparkSession, tables_dir: str, now=None) -> DataFrame
 
 
 def message_time_defaults(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Message times with null or absent values filled from the clock."""
     _start(spark)
     return messages.time_defaults(_topic_records(spark, tables_dir), now)
 
@@ -588,6 +607,7 @@ def ride_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_messages_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip records encoded as five-field UTF-8 JSON ride messages."""
     _start(spark)
     projected, _ = rides.project(tables.read_table(spark, tables_dir, "taxi_trips"))
     return rides.encode(projected)
@@ -596,26 +616,31 @@ def ride_messages_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- feed profile -----------------------------------------------------------------------------------------
 
 def profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed response: record count and distinct region and county names."""
     _start(spark)
     return profiling.profile_counts(_polls(spark, tables_dir))
 
 
 def profile_region_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed response: sorted distinct region names, when there are at most twelve."""
     _start(spark)
     return profiling.profile_region_list(_polls(spark, tables_dir))
 
 
 def profile_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed response: key names of its first record, plus the fetch stamp's key."""
     _start(spark)
     return profiling.profile_fields(_polls(spark, tables_dir))
 
 
 def profile_first_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed response: its first record, stamped with the poll time."""
     _start(spark)
     return profiling.profile_first_record(_polls(spark, tables_dir))
 
 
 def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed response: counts, region list, key names and first record in one row."""
     _start(spark)
     return profiling.feed_profile(_polls(spark, tables_dir))
 
