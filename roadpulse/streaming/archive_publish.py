@@ -16,6 +16,8 @@ from roadpulse.plans import publish
 from roadpulse.sources import archive
 from roadpulse.streaming import common
 
+# The publisher polled the feed every seven minutes; both queries default to that interval.
+DEFAULT_TRIGGER = {"processingTime": "7 minutes"}
 ARCHIVE_LEDGER_SCHEMA = "poll_id string, archived boolean"
 PUBLISH_LEDGER_SCHEMA = "poll_id string, published bigint, rejected bigint"
 
@@ -52,7 +54,7 @@ def start_archiver(polls: DataFrame, archive_root: str, ledgers: str, checkpoint
     """The archive query over a streaming frame of ``(poll_id, polled_at, payload)`` rows."""
     def on_polls(df: DataFrame, batch_id: int) -> None:
         archive_batch(df.sparkSession, df, archive_root, f"{ledgers}/archived", batch_id)
-    return common.start(polls, on_polls, checkpoint, trigger)
+    return common.start(polls, on_polls, checkpoint, trigger or DEFAULT_TRIGGER)
 
 
 def start_publisher(spark: SparkSession, archive_root: str, sink: publish.TopicSink, ledgers: str,
@@ -63,7 +65,7 @@ def start_publisher(spark: SparkSession, archive_root: str, sink: publish.TopicS
 
     def on_files(df: DataFrame, batch_id: int) -> None:
         publish_batch(df, sink, f"{ledgers}/published", batch_id, now)
-    return common.start(files, on_files, checkpoint, trigger)
+    return common.start(files, on_files, checkpoint, trigger or DEFAULT_TRIGGER)
 
 
 def stream_archive_publish(spark: SparkSession, polls: DataFrame, archive_root: str, sink: publish.TopicSink,

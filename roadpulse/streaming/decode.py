@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from roadpulse.operators import messages
 from roadpulse.streaming import common
 
+DEFAULT_TRIGGER = {"processingTime": "1 minute"}
+
 
 def kafka_stream(spark, bootstrap_servers: str, topic: str, options: dict | None = None) -> DataFrame:
     """The event topic as a stream (requires Spark's Kafka connector on the classpath)."""
@@ -27,4 +29,4 @@ def stream_decode_messages(records: DataFrame, events_path: str, rejects_path: s
         events, rejects = messages.decode(df, now)
         events.write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-    return common.start(records, batch, checkpoint, trigger)
+    return common.start(records, batch, checkpoint, trigger or DEFAULT_TRIGGER)
