@@ -215,3 +215,21 @@ def test_typed_load_cases(spark):
     row = loaded.first()
     assert (row.ID, row.Latitude, row.Reported, row.IsFullClosure, row.Severity) == (7, 42.5, 1788825600, True, "Unknown")
     assert row.updated_day == datetime.date(2026, 10, 30)
+
+
+def test_lake_line_numbers_survive_file_splits(spark, sf001, scratch_dir):
+    from roadpulse.operators import snapshots
+    polls = spark.read.parquet(f"{sf001}/feed_polls.parquet")
+    lines = lake.lake_lines(snapshots.normalize(snapshots.snapshot_records(polls)))
+    root = os.path.join(scratch_dir, "lake")
+    lake.write_lake(lines, root)
+    expected = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits per file
+    try:
+        back = lake.read_lake(spark, root)
+        assert back.rdd.getNumPartitions() > 0
+        got = {(r.file_name, r.line_no): r.line for r in back.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
