@@ -153,6 +153,37 @@ def normalized_literal(key: str) -> Column:
     return F.when(_present(key), present).otherwise(absent)
 
 
+def _normalized_variant(key: str) -> Column:
+    """One allow-listed key's normalised value as a variant (null only for an absent processing_time)."""
+    if key in ("LastUpdated", "ingestion_time"):
+        return times.iso_text(F.col("effective_updated")).cast("variant")
+    if key == "ID":
+        absent = _fallback_id().cast("variant")
+    elif key == "processing_time":
+        absent = F.lit(None).cast("variant")
+    else:
+        absent = F.lit("Unknown").cast("variant")
+    return F.when(_present(key), F.col("_variants")[key]).otherwise(absent)
+
+
+def normalized_line() -> Column:
+    """The lake line: one JSON object with the 26 allow-listed keys in lake order.
+
+    Written by one ``to_json`` over the values as variants.  Variants store object keys sorted, so a record
+    whose allow-listed value may be an object or array (its text starts with ``{`` or ``[``) is written key by
+    key from the original text instead, keeping nested key order.
+    """
+    fast = F.to_json(F.struct(*[_normalized_variant(k).alias(k) for k in schemas.LAKE_KEYS]),
+                     {"ignoreNullFields": "false"})
+    exact = jsontext.json_object([jsontext.json_member(k, normalized_literal(k)) for k in schemas.LAKE_KEYS])
+    texts = F.col("_texts")
+    maybe_nested = F.lit(False)
+    for k in schemas.LAKE_KEYS:
+        if k not in ("LastUpdated", "ingestion_time"):
+            maybe_nested = maybe_nested | F.coalesce(texts[k].startswith("{") | texts[k].startswith("["), F.lit(False))
+    return F.when(maybe_nested, exact).otherwise(fast)
+
+
 def normalize(records: DataFrame, carry_forward: bool = True) -> DataFrame:
     """Normalised records: ``poll_id, polled_at, pos``, the 26 allow-listed keys as text, and ``line``, the
     record as one JSON object with those keys in lake order.  Other keys are dropped; nothing is trimmed."""
@@ -160,7 +191,7 @@ def normalize(records: DataFrame, carry_forward: bool = True) -> DataFrame:
     return rows.select(
         "poll_id", "polled_at", "pos",
         *[normalized_text(k).alias(k) for k in schemas.LAKE_KEYS],
-        jsontext.json_object([jsontext.json_member(k, normalized_literal(k)) for k in schemas.LAKE_KEYS]).alias("line"),
+        normalized_line().alias("line"),
     )
 
 

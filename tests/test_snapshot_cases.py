@@ -68,3 +68,17 @@ def test_ingest_end_to_end(spark, polls, scratch_dir):
     assert {r.poll_id for r in payloads.collect()} == {"poll-3", "poll-4"}
     lines = tables.read_rejects(spark, f"{paths.rejects}/lines", "file_name string, line_no int, line string, reason string")
     assert sorted((r.line_no, r.reason) for r in lines.collect()) == [(3, "ID"), (4, "Latitude")]
+
+
+def test_nested_values_keep_key_order_in_lake_lines(spark):
+    # Made-up records for the test: an allow-listed key holding an object, and a plain record.
+    records = [{"ID": 8, "Description": {"b": 1, "a": [2, {"d": 3, "c": 4}]}, "LastUpdated": 1730613600},
+               {"ID": 9, "Description": "text é \"quoted\"", "Latitude": 0.0001, "Comment": None}]
+    polls = spark.createDataFrame([("p", POLLED_AT, json.dumps(records))], schemas.FEED_POLL_SCHEMA)
+    lines = {r.pos: r.line for r in snapshots.normalize(snapshots.snapshot_records(polls)).collect()}
+    first = json.loads(lines[0], object_pairs_hook=list)
+    assert [k for k, _ in first] == schemas.LAKE_KEYS
+    assert dict(first)["Description"] == [("b", 1), ("a", [2, [("d", 3), ("c", 4)]])]
+    second = json.loads(lines[1])
+    assert second["Description"] == "text é \"quoted\"" and second["Latitude"] == 0.0001
+    assert second["Comment"] is None and second["County"] == "Unknown" and second["processing_time"] is None
