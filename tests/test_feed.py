@@ -4,7 +4,6 @@ plain-Python versions over whole test tables."""
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadpulse import jobs
 from roadpulse.operators import profiling, snapshots
