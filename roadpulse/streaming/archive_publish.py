@@ -53,7 +53,11 @@ def publish_batch(files: DataFrame, sink: publish.TopicSink, ledger: str, batch_
 def start_archiver(polls: DataFrame, archive_root: str, ledgers: str, checkpoint: str, trigger: dict | None = None):
     """The archive query over a streaming frame of ``(poll_id, polled_at, payload)`` rows."""
     def on_polls(df: DataFrame, batch_id: int) -> None:
-        archive_batch(df.sparkSession, df, archive_root, f"{ledgers}/archived", batch_id)
+        polls = df.persist()
+        try:
+            archive_batch(df.sparkSession, polls, archive_root, f"{ledgers}/archived", batch_id)
+        finally:
+            polls.unpersist()
     return common.start(polls, on_polls, checkpoint, trigger or DEFAULT_TRIGGER)
 
 

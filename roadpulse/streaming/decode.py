@@ -26,7 +26,11 @@ def stream_decode_messages(records: DataFrame, events_path: str, rejects_path: s
                            now=None, trigger: dict | None = None):
     """Start decoding a stream of topic records ``(key, value, topic, partition, offset, ...)``."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        events, rejects = messages.decode(df, now)
-        events.write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+        records = df.persist()  # decoded rows and rejects are two writes over one read of the source
+        try:
+            events, rejects = messages.decode(records, now)
+            events.write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
+            rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+        finally:
+            records.unpersist()
     return common.start(records, batch, checkpoint, trigger or DEFAULT_TRIGGER)
