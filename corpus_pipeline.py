@@ -11,7 +11,9 @@ from roadpulse.llm.common import stored
 from roadpulse.sources.tables import read_table
 
 STAGES = [
+    ("drop toxic texts", stages.drop_toxic_texts),
     ("drop repeated texts", stages.drop_repeated_texts),
+    ("drop near copies", stages.drop_near_copies),
     ("mix sources", stages.mix_sources),
     ("encode texts", stages.encode_texts),
 ]

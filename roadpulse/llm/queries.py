@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_pairs, exact_dedup, mixing, sharding, token_counts
+from roadpulse.llm import byte_pairs, exact_dedup, line_dedup, mixing, near_documents, near_embeddings, quality, sharding, token_counts, toxicity
 from roadpulse.llm.common import ascii_lower, count_words, stored, whole_text
 from roadpulse.sources.tables import read_table
 
@@ -58,3 +58,37 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = docs.select("doc_id", F.octet_length(whole_text(F.col("text"))).cast("long").alias("n_bytes"), "text")
     counted = token_counts.count_tokens(rows, tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, as a digest and counts."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs, least_docs=10, least_chars=1))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_embeddings_by_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings that others repeat nearly (cosine 0.9 or more), with their number of links."""
+    return near_embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), least=0.9)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies each document belongs to (five-word shingles, similarity 0.8 or more)."""
+    return near_documents.near_duplicate_groups(read_table(spark, tables_dir, "documents"), least=0.8)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected severity of toxic language, learnt from the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", "severity", "toxic_chance", (F.col("toxic_chance") >= 0.5).alias("toxic"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from two thirds of the labels; the rest are held out for tests."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = quality.score(docs, model, name="score")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -9,8 +9,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_pairs, exact_dedup, mixing
+from roadpulse.llm import byte_pairs, exact_dedup, mixing, near_documents, toxicity
 from roadpulse.llm.common import ascii_lower, count_words
+from roadpulse.sources.tables import read_table
+
+
+def drop_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leaves out documents that are more likely toxic than not, as the labelled documents show it."""
+    labelled = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(labelled, read_table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).where("toxic_chance < 0.5").select(*docs.columns)
 
 
 def drop_repeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -18,6 +26,11 @@ def drop_repeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return exact_dedup.drop_exact_duplicates(docs, keep="largest", normalize=ascii_lower)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one document of every class of near copies."""
+    return near_documents.drop_near_duplicates(docs, least=0.8)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that the sources weigh 3, 1, 2 in turn."""
     mixed = mixing.mix_sources(docs, count_words(F.col("text")), weights=(3, 1, 2), total=1.5, most_copies=2.0)
