@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 
 from roadpulse import session as rp_session
 
+# Python tasks import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(os.path.abspath(__file__)), os.environ.get("PYTHONPATH")]))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

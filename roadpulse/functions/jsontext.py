@@ -18,17 +18,30 @@ TEXT_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
 
 
+# JSON as the standard has it, with values of any length.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it.
+
+    The text is parsed as the first of two array elements: it is one value when the second is found intact.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(pair) == 2) & (pair[1] == "end"), F.lit(False))
+
+
 def object_keys(record: Column) -> Column:
     """Keys of a JSON object in order; null when the text is not a JSON object."""
     return F.json_object_keys(record)
 
 
 def text_map(record: Column) -> Column:
-    return F.from_json(record, TEXT_MAP)
+    return F.from_json(record, TEXT_MAP, STRICT)
 
 
 def variant_map(record: Column) -> Column:
-    return F.from_json(record, VARIANT_MAP)
+    return F.from_json(record, VARIANT_MAP, STRICT)
 
 
 def json_quote(text: Column) -> Column:

@@ -299,7 +299,7 @@ def _fact_and_dim(spark, tables_dir):
     """Fact and dimension built once from raw and read back, as the key checks run on stored models."""
     target = materialize.ModelTables(session.fresh_dir(spark, "models"))
     materialize.build_models(spark, _raw(spark, tables_dir), target, names=["fact_events", "dim_events"])
-    return materialize.read_fact(spark, target), spark.read.parquet(target.path("dim_events"))
+    return materialize.read_fact(spark, target), materialize.read_model(spark, target, "dim_events")
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def _decoded(topic_records: DataFrame) -> DataFrame:
     allowed = F.array(*[F.lit(k) for k in schemas.MESSAGE_FIELDS + schemas.MESSAGE_TIMES])
     parts = topic_records.withColumn("_text", F.when(F.is_valid_utf8(text), text))
     parts = parts.withColumns({
-        "_keys": jsontext.object_keys(F.col("_text")),
+        "_keys": F.when(jsontext.is_one_value(F.col("_text")), jsontext.object_keys(F.col("_text"))),
         "_texts": jsontext.text_map(F.col("_text")),
     })
     reason = (

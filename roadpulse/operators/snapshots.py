@@ -26,9 +26,9 @@ def _valid(payload: Column) -> Column:
     Parsed as an array of maps, a payload that is not an array, or holds a non-object element, gives null;
     a JSON ``null`` element gives a null map.
     """
-    maps = F.from_json(payload, "array<map<string,string>>")
+    maps = F.from_json(payload, "array<map<string,string>>", jsontext.STRICT)
     # forall over a null array is null: one reference to the parse covers both cases.
-    return F.coalesce(F.forall(maps, lambda m: m.isNotNull()), F.lit(False))
+    return F.coalesce(F.forall(maps, lambda m: m.isNotNull()), F.lit(False)) & jsontext.is_one_value(payload)
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     payload = F.col("payload")
     return polls.select(
         "poll_id", "polled_at",
-        F.from_json(payload, "array<string>").alias("records"),
+        F.from_json(payload, "array<string>", jsontext.STRICT).alias("records"),
         _valid(payload).alias("valid"),
     )
 

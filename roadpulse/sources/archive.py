@@ -8,6 +8,7 @@ The folder names carry the poll time label and keep two polls of the same second
 poll's stamped array as one JSON text.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,5 +51,10 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def infer_table(spark: SparkSession, root: str) -> DataFrame:
     """The archived records as a table: columns are the union of keys, missing values null, types
     inferred by Spark's JSON reader (nested objects become structs)."""
-    table = spark.read.option("multiLine", True).json(root)
+    try:
+        table = spark.read.option("multiLine", True).json(root)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "ingestion_time string")  # nothing is archived
     return table.drop("archive_time", "poll_id")

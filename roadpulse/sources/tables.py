@@ -18,7 +18,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw table (26 data columns plus ``updated_day``) from a Parquet file or partitioned folder."""
-    return spark.read.schema(schemas.RAW_TABLE_SCHEMA).parquet(path)
+    return read_written(spark, path, schemas.RAW_TABLE_SCHEMA)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table written by a job; a table that nothing was written to yet is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def raw_columns(df: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ The archive query handles each arriving poll once (an append-only ledger of hand
 first): it writes
 the stamped array of every non-empty valid poll and records the outcome of empty or invalid ones.  The
 publish query streams the archive folder itself, so a poll is published only after its archive file exists,
-and a failed publish never touches the archive.  Published counts go to a second ledger; the two ledgers
+and a failed publish never touches the archive.  A poll in the publish ledger is never sent again, however
+often its batch or its archive file is replayed; only a crash between sending and recording a batch can repeat
+that batch's messages.  Published counts go to a second ledger; the two ledgers
 together give one outcome row per poll.
 """
 
@@ -40,7 +42,9 @@ def archive_batch(spark: SparkSession, polls: DataFrame, archive_root: str, ledg
 
 
 def publish_batch(files: DataFrame, sink: publish.TopicSink, ledger: str, batch_id: int, now=None) -> None:
-    records = files.select(
+    spark = files.sparkSession
+    sent = common.read_optional(spark, ledger, PUBLISH_LEDGER_SCHEMA).select("poll_id")
+    records = files.dropDuplicates(["poll_id"]).join(sent, "poll_id", "left_anti").select(
         "poll_id", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "record"),
     ).persist()
     try:
@@ -64,7 +68,7 @@ def start_archiver(polls: DataFrame, archive_root: str, ledgers: str, checkpoint
 def start_publisher(spark: SparkSession, archive_root: str, sink: publish.TopicSink, ledgers: str,
                     checkpoint: str, now=None, trigger: dict | None = None):
     """The publish query over archive files as they appear."""
-    files = (spark.readStream.schema(archive.READ_SCHEMA).option("wholetext", True)
+    files = (spark.readStream.schema(archive.READ_SCHEMA).option("wholetext", True).options(**common.ANY_AGE)
              .option("basePath", archive_root).text(archive_root))
 
     def on_files(df: DataFrame, batch_id: int) -> None:
