@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.common import stored, whole_text, with_arrow_column
+from roadpulse.llm.common import whole_text, with_arrow_column
 
 # How texts are cut into words before merging, as published with the vocabulary; (?U) makes \s all white space.
 SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -204,9 +204,8 @@ def _codec(ranks_file: bytes) -> Codec:
 def encode(df: DataFrame, ranks_path: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of ``text_column`` as an array column.
 
-    The driver reads the vocabulary, a file of about a megabyte, and sends it to the executors.  The ids are
-    written to the shared checkpoint folder, so that what follows neither encodes again nor shares a task's
-    memory with the encoder.
+    The driver reads the vocabulary, a file of about a megabyte, and sends it to the executors.  Store
+    the result before decoding it, so that a task holds one codec and nothing is encoded twice.
     """
     ranks_file = df.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
@@ -221,8 +220,7 @@ def encode(df: DataFrame, ranks_path: str, text_column: str = "text", ids_column
         values = np.concatenate([np.empty(0, np.int32), *ids])
         return pa.ListArray.from_arrays(pa.array(token_ends, pa.int32()), pa.array(values, pa.int32()))
 
-    encoded = with_arrow_column(df, split_words(F.col(text_column)), ids_column, "array<int>", make)
-    return stored(encoded, "token-ids")
+    return with_arrow_column(df, split_words(F.col(text_column)), ids_column, "array<int>", make)
 
 
 def decode(df: DataFrame, ranks_path: str, ids_column: str = "token_ids", bytes_column: str = "decoded") -> DataFrame:

@@ -44,7 +44,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with a digest of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = byte_pairs.encode(docs, ranks).select("doc_id", "token_ids")
+    encoded = stored(byte_pairs.encode(docs, ranks).select("doc_id", "token_ids"), "token-ids")
     decoded = byte_pairs.decode(encoded, ranks)
     return decoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),

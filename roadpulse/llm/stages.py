@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import byte_pairs, exact_dedup, mixing, near_documents, toxicity
-from roadpulse.llm.common import ascii_lower, count_words
+from roadpulse.llm.common import ascii_lower, count_words, stored
 from roadpulse.sources.tables import read_table
 
 
@@ -40,5 +40,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds each document's token ids and the text they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    decoded = byte_pairs.decode(stored(byte_pairs.encode(docs, ranks), "token-ids"), ranks)
     return decoded.withColumn("decoded", F.col("decoded").cast("string"))
