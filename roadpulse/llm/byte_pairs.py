@@ -34,36 +34,40 @@ WORDS_AT_A_TIME = 50_000
 TOKENS_AT_A_TIME = 500_000
 KNOWN_WORDS = 300_000
 
-# A token's place is its word's number times 256 plus its position in the word; what is merged is known by the
-# rank of the outcome.  Each round takes the lowest (rank, place) of every word, gives the left token the new
-# rank, drops the right one and closes the gap.
+# A row is a token and its right neighbour, with the rank of what the two merge into (null: nothing).  Each round
+# takes every word's lowest (rank, position), drops that row, gives its neighbours the merged token and closes the
+# gap; words without a ranked pair leave the recursion.
 CONTRACT_SQL = """
-WITH RECURSIVE contracted(place, token, round) AS (
-    SELECT place, token, 0 FROM letters
+WITH RECURSIVE contracted(word, pos, token, next_token, rank, round) AS (
+    SELECT p.word, p.pos, p.token, p.next_token, m.rank, 0
+    FROM pairs p LEFT JOIN merges m ON m.token = p.token AND m.next_token = p.next_token
     UNION ALL
-    SELECT t.place - CASE WHEN t.place > p.place THEN 1 ELSE 0 END,
-           CASE WHEN t.place = p.place THEN p.rank ELSE t.token END,
-           t.round + 1
-    FROM contracted t
-    JOIN (
-        SELECT best % 4294967296 AS place, best // 4294967296 AS rank
-        FROM (
-            SELECT min(m.rank * 4294967296 + n.place) AS best
+    SELECT c.word, c.pos, c.token, c.next_token, m.rank, c.round
+    FROM (
+        SELECT t.word,
+               CASE WHEN t.pos > best.pos THEN t.pos - 1 ELSE t.pos END AS pos,
+               CASE WHEN t.pos = best.pos + 1 THEN best.rank ELSE t.token END AS token,
+               CASE WHEN t.pos = best.pos - 1 THEN best.rank ELSE t.next_token END AS next_token,
+               t.round + 1 AS round
+        FROM contracted t
+        JOIN (
+            SELECT word, (lowest % 256)::INTEGER AS pos, (lowest // 256)::INTEGER AS rank
             FROM (
-                SELECT place, token, lead(token) OVER (ORDER BY place) AS next_token,
-                       lead(place) OVER (ORDER BY place) AS next_place
+                SELECT word, min(rank::BIGINT * 256 + pos) AS lowest
                 FROM contracted
-            ) n
-            JOIN merges m ON m.pair = n.token * 65536 + n.next_token AND n.next_place = n.place + 1
-            GROUP BY n.place // 256
-        )
-    ) p ON p.place // 256 = t.place // 256
-    WHERE t.place <> p.place + 1
+                WHERE rank IS NOT NULL
+                GROUP BY word
+            )
+        ) best ON best.word = t.word
+        WHERE t.pos <> best.pos
+    ) c
+    LEFT JOIN merges m ON m.token = c.token AND m.next_token = c.next_token
 )
-SELECT place // 256 AS word, token
-FROM (SELECT *, max(round) OVER (PARTITION BY place // 256) AS last_round FROM contracted)
-WHERE round = last_round
-ORDER BY place
+SELECT c.word, c.pos, c.token, c.next_token
+FROM contracted c
+JOIN (SELECT word, max(round) AS round FROM contracted GROUP BY word) ended
+  ON ended.word = c.word AND ended.round = c.round
+ORDER BY c.word, c.pos
 """
 
 DECODE_SQL = """
@@ -89,15 +93,15 @@ class Codec:
     def __init__(self, ranks_file: bytes):
         lines = map(bytes.split, ranks_file.splitlines())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, tuple[int, ...]] = {}
         self.db = duckdb.connect(config={"threads": "1", "memory_limit": "300MB", "temp_directory": ""})
-        merges = [
-            (self.ranks[token[:cut]] * 65536 + self.ranks[token[cut:]], rank)
+        merges = np.array([
+            (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items() for cut in range(1, len(token))
             if token[:cut] in self.ranks and token[cut:] in self.ranks
-        ]
-        self._table("merges", pair=np.array([m[0] for m in merges]), rank=np.array([m[1] for m in merges]))
+        ], np.int32).reshape(-1, 3)
+        self._table("merges", token=merges[:, 0], next_token=merges[:, 1], rank=merges[:, 2])
         # Bytes travel as text with one character (U+0000 to U+00FF) for each.
         self._table("vocabulary", token=np.array(list(self.ranks.values())),
                     bytes=[token.decode("latin-1") for token in self.ranks])
@@ -122,15 +126,18 @@ class Codec:
             self._contract(short[begin:begin + WORDS_AT_A_TIME])
 
     def _contract(self, words: list[tuple[str, bytes]]) -> None:
+        """Encode words of two bytes or more that are not tokens themselves, and so end with a pair at least."""
         lengths = np.array([len(data) for _, data in words])
-        letters = np.frombuffer(b"".join(data for _, data in words), np.uint8)
-        within = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self._table("letters", place=np.repeat(np.arange(len(words)) * 256, lengths) + within,
-                    token=self.byte_ranks[letters])
+        letters = self.byte_ranks[np.frombuffer(b"".join(data for _, data in words), np.uint8)]
+        owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        within = (np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+        left = np.flatnonzero(owner[:-1] == owner[1:])
+        self._table("pairs", word=owner[left], pos=within[left], token=letters[left], next_token=letters[left + 1])
         found = self.db.execute(CONTRACT_SQL).fetchnumpy()
-        tokens, ends = found["token"].tolist(), np.cumsum(np.bincount(found["word"], minlength=len(words))).tolist()
-        for (word, _), begin, end in zip(words, [0, *ends], ends, strict=False):
-            self.words[word] = tuple(tokens[begin:end])
+        firsts = found["token"][found["pos"] == 0].tolist()
+        others, ends = found["next_token"].tolist(), np.cumsum(np.bincount(found["word"], minlength=len(words))).tolist()
+        for (word, _), first, begin, end in zip(words, firsts, [0, *ends], ends, strict=False):
+            self.words[word] = (first, *others[begin:end])
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a run of words, and how many tokens each word has."""
