@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas, session
-from roadpulse.operators import dedup, messages, profiling, quality, rides, snapshots, typed_load
+from roadpulse.operators import dedup, messages, presence, profiling, quality, rides, snapshots, typed_load
 from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish
 from roadpulse.sources import archive, lake, tables
 
@@ -76,7 +76,7 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _built_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Rebuild one model table (with the fact table it is built from) and read it back."""
+    """Rebuild one model table and read it back."""
     target = materialize.ModelTables(session.fresh_dir(spark, "models"))
     materialize.build_models(spark, _raw(spark, tables_dir), target, names=[name])
     return materialize.read_model(spark, target, name)
@@ -290,7 +290,13 @@ def stale_live_events(spark: SparkSession, tables_dir: str, as_of=None,
     the report)."""
     _start(spark)
     live = _live_report(spark, tables_dir)
-    return insights.stale_live_events(live, as_of or insights.newest_update(live), max_age_seconds)
+    return insights.stale_live_events(live, as_of or insights.newest_update(_raw(spark, tables_dir)), max_age_seconds)
+
+
+def event_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event version, the columns that changed since the version before, with old and new values."""
+    _start(spark)
+    return insights.event_change_history(_raw(spark, tables_dir))
 
 
 # --- data quality -----------------------------------------------------------------------------------------
@@ -374,6 +380,15 @@ def carry_forward_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.carry_forward_updated(_polls(spark, tables_dir))
 
 
+def event_current_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event, whether the newest good feed response still lists it, and when it was last listed."""
+    _start(spark)
+    path = session.fresh_dir(spark, "last-listings")
+    listings = presence.last_listings(_polls(spark, tables_dir))
+    tables.write_table(listings, path)
+    return presence.current_presence(tables.read_written(spark, path, listings.schema))
+
+
 def id_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed record, its ``ID`` text, or a generated UUID text when the key is absent."""
     _start(spark)

@@ -59,9 +59,9 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_rejects(df: DataFrame, path: str) -> None:
-    """Record rejected input.  Rejects are append-only: rerunning the same input appends the same rows
-    again, and ``read_rejects`` returns distinct rows, so a rerun leaves the rejects unchanged."""
-    df.write.mode("append").parquet(path)
+    """Record rejected input, each row once: rows that ``path`` holds already are not written again, so a
+    rerun of the same input leaves the rejects unchanged."""
+    df.subtract(read_written(df.sparkSession, path, df.schema)).write.mode("append").parquet(path)
 
 
 def read_rejects(spark: SparkSession, path: str, schema) -> DataFrame:
