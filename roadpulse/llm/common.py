@@ -48,10 +48,13 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
 
 
-def with_arrow_column(df: DataFrame, source: Column, name: str, kind: str, make: Callable) -> DataFrame:
-    """``df`` and one column more: ``make(values of source) -> Arrow array``, batch by batch."""
+def with_arrow_column(df: DataFrame, source: Column, name: str, kind: str, make: Callable,
+                      keep: list[str] | None = None) -> DataFrame:
+    """``df`` (its columns ``keep``, by default all) and one column more: ``make(values of source) -> Arrow
+    array``, batch by batch."""
     small_batches(df.sparkSession)
-    given = df.select(*[df[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(df.columns)], source.alias("given"))
+    kept = df.columns if keep is None else keep
+    given = df.select(*[df[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(kept)], source.alias("given"))
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in given.schema.fields[:-1]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,4 +62,4 @@ def with_arrow_column(df: DataFrame, source: Column, name: str, kind: str, make:
             made = make(batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], names=[*batch.schema.names[:-1], "made"])
 
-    return given.mapInArrow(run, ", ".join([*fields, f"made {kind}"])).toDF(*df.columns, name)
+    return given.mapInArrow(run, ", ".join([*fields, f"made {kind}"])).toDF(*kept, name)

@@ -2,10 +2,13 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_pairs, exact_dedup, line_dedup, mixing, near_documents, near_embeddings, quality, sharding, token_counts, toxicity
+from roadpulse.llm import (
+    byte_pairs, exact_dedup, importance, line_dedup, manifest, mixing, near_documents, near_embeddings, quality,
+    personal_data, sharding, token_counts, toxicity,
+)
 from roadpulse.llm.common import ascii_lower, count_words, stored, whole_text
 from roadpulse.sources.tables import read_table
 
@@ -93,3 +96,38 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score(docs, model, name="score")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the five per cent drawn by it."""
+    docs = read_table(spark, tables_dir, "documents")
+    drawn = importance.resample(docs, read_table(spark, tables_dir, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of the corpus, and whether each document still matches it after the letters A-Z of
+    every fifth text were lower-cased."""
+    docs = read_table(spark, tables_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    seen = F.when(changed, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*columns, F.col("text")).alias("leaf"),
+                         manifest.row_digest(*columns, seen).alias("seen"))
+    proofs = manifest.build_manifest(leaves, F.col("leaf"), F.col("seen"))
+    proofs = proofs.withColumn("folded_root", manifest.folded_root(F.col("seen"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how many addresses, cards and phone numbers."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, keep=["doc_id"])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(personal_data.of_kind(F.col("base"), kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BASE_FORMS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
