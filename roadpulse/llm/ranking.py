@@ -15,7 +15,9 @@ def placed(rows: DataFrame, group: str, order: list[Column], name: str) -> DataF
     range holds, so a group that fills most of the table is still ranked in parallel.  Rows equal in group and
     order take their places in any order.
     """
-    laid = rows.orderBy(F.col(group).asc_nulls_first(), *order).withColumn("_at", F.monotonically_increasing_id())
+    # Sorting looks at its input twice, first to find the ranges, so what makes the rows is done beforehand.
+    given = stored(rows, f"{name}-rows")
+    laid = given.orderBy(F.col(group).asc_nulls_first(), *order).withColumn("_at", F.monotonically_increasing_id())
     laid = stored(laid, name).withColumn("_range", F.shiftright("_at", 33))
     pieces = laid.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_piece")).agg(
         F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_rows"))
