@@ -16,7 +16,7 @@ columns pass through.
 import base64
 import heapq
 from collections.abc import Iterable
-from itertools import chain
+from itertools import chain, pairwise
 
 import duckdb
 import numpy as np
@@ -30,9 +30,10 @@ from roadpulse.llm.common import whole_text, with_arrow_column
 SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONG_WORD = 200
-WORDS_AT_A_TIME = 50_000
+# The recursion keeps the rows of all its rounds: about half the square of a word's length for each word.
+ROWS_AT_A_TIME = 5_000_000
 TOKENS_AT_A_TIME = 500_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 
 # A row is a token and its right neighbour, with the rank of what the two merge into (null: nothing).  Each round
 # takes every word's lowest (rank, position), drops that row, gives its neighbours the merged token and closes the
@@ -122,11 +123,14 @@ class Codec:
                 self.words[word] = tuple(merge_long(data, self.ranks))
             else:
                 short.append((word, data))
-        for begin in range(0, len(short), WORDS_AT_A_TIME):
-            self._contract(short[begin:begin + WORDS_AT_A_TIME])
+        rows = np.cumsum([len(data) ** 2 // 2 for _, data in short]) // ROWS_AT_A_TIME
+        for begin, end in pairwise([0, *(np.flatnonzero(np.diff(rows)) + 1).tolist(), len(short)]):
+            self._contract(short[begin:end])
 
     def _contract(self, words: list[tuple[str, bytes]]) -> None:
         """Encode words of two bytes or more that are not tokens themselves, and so end with a pair at least."""
+        if not words:
+            return
         lengths = np.array([len(data) for _, data in words])
         letters = self.byte_ranks[np.frombuffer(b"".join(data for _, data in words), np.uint8)]
         owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)

@@ -225,3 +225,19 @@ def test_stages_keep_the_columns(spark, sf0001):
         docs = stage(spark, docs, sf0001)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert stages.encode_texts(spark, docs, sf0001).where("decoded <> coalesce(text, '')").count() == 0
+
+
+def test_byte_pairs_of_many_long_words():
+    """Words that take many rounds to merge, as in texts without blanks, fit in the encoder's memory."""
+    with open(RANKS, "rb") as file:
+        data = file.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
+    encoding = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks,
+                                 special_tokens={})
+    chosen = random.Random(9)
+    letters = [chr(c) for c in range(0x4E00, 0x5E00)]
+    words = ["".join(chosen.choices(letters, k=30)) for _ in range(4000)]
+    words += ["".join(chosen.choices("abcdefghij", k=150)) for _ in range(3000)]
+    codec = byte_pairs.Codec(data)
+    codec.learn(words)
+    assert all(list(codec.words[word]) == encoding.encode_ordinary(word) for word in words)
