@@ -13,6 +13,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # White space for counting words and trimming lines: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"\x20\x09-\x0D"
 
+BATCH_BYTES = 4 << 20
+
 
 def whole_text(text: Column) -> Column:
     """The text, with null as the empty text."""
@@ -44,8 +46,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send few rows at a time to Python tasks, since a row may hold a text of any length."""
+    """Send few rows and few bytes at a time to Python tasks, since a row may hold a text of any length."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def with_arrow_column(df: DataFrame, source: Column, name: str, kind: str, make: Callable,
