@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas, session
-from roadpulse.operators import dedup, messages, presence, profiling, quality, rides, snapshots, typed_load
-from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish
+from roadpulse.operators import clearance, dedup, messages, nearby, presence, profiling, quality, rides, snapshots, typed_load
+from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish, reconcile, report_updates
 from roadpulse.sources import archive, lake, tables
 
 LIVE_SELECTION = None  # the live map's drop-down starts with no selection: every type counts
 FRESHNESS_COLUMN = "ingestion_time"
 FRESHNESS_MAX_AGE_SECONDS = 3600  # the model refresh interval
 COMPACT_RECENT_DAYS = 7
+UPDATE_RECENT_DAYS = 7
 
 
 def _start(spark: SparkSession) -> SparkSession:
@@ -299,6 +300,28 @@ def event_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.event_change_history(_raw(spark, tables_dir))
 
 
+def duplicate_events(spark: SparkSession, tables_dir: str, metres: float = nearby.DEFAULT_METRES) -> DataFrame:
+    """Per event, the group of events of the same type, place and time that the feed lists under other IDs."""
+    _start(spark)
+    return nearby.duplicate_events(models.dim_events(_staging(spark, tables_dir)), metres)
+
+
+def update_reports(spark: SparkSession, tables_dir: str, since: datetime.datetime | None = None) -> DataFrame:
+    """Reports stored before ``since`` (default: a week before the newest ingestion) brought up to date from the raw rows
+    ingested after it; returns the report rows that changed."""
+    _start(spark)
+    raw = _raw(spark, tables_dir)
+    if since is None:
+        week = UPDATE_RECENT_DAYS * 24 * 3600 * 1_000_000
+        since_micros = F.lit(raw.agg(F.max(F.unix_micros("ingestion_time")) - week).first()[0]).cast("long")
+    else:
+        since_micros = F.unix_micros(F.lit(since).cast("timestamp"))
+    is_new = F.coalesce(F.unix_micros("ingestion_time") >= since_micros, F.lit(False))
+    target = materialize.ModelTables(session.fresh_dir(spark, "models"))
+    materialize.build_models(spark, raw.where(~is_new), target)
+    return report_updates.update_reports(spark, raw, is_new, target)
+
+
 # --- data quality -----------------------------------------------------------------------------------------
 
 def _fact_and_dim(spark, tables_dir):
@@ -389,6 +412,12 @@ def event_current_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence.current_presence(tables.read_written(spark, path, listings.schema))
 
 
+def clearance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long ended events stayed in the feed, per event type and county."""
+    _start(spark)
+    return clearance.clearance_report(tables.stored(clearance.event_listings(_polls(spark, tables_dir)), "listings"))
+
+
 def id_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed record, its ``ID`` text, or a generated UUID text when the key is absent."""
     _start(spark)
@@ -471,6 +500,13 @@ def raw_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def reconcile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the rows that loading or compaction lost and those that the lake does not explain."""
+    _start(spark)
+    loaded, _ = typed_load.raw_typed_load(_lake_lines(spark, tables_dir))
+    return reconcile.reconcile_raw(loaded, _raw(spark, tables_dir))
+
+
 def _raw_copy(spark, tables_dir) -> str:
     path = session.fresh_dir(spark, "raw")
     ingest.copy_raw(tables.read_table(spark, tables_dir, "raw_events"), path)
@@ -716,6 +752,17 @@ def stream_decode_messages(spark: SparkSession, tables_dir: str, now=None) -> Da
     return spark.read.parquet(f"{root}/events").drop("batch")
 
 
+def stream_event_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records streamed into one row per event with its newest state; returns the state once caught up."""
+    from roadpulse.streaming import common, event_state
+    _start(spark)
+    root = session.fresh_dir(spark, "event-state")
+    records = _stream_of(spark, tables_dir, "event_messages", schemas.TOPIC_RECORD_SCHEMA)
+    query = event_state.stream_event_state(records, f"{root}/state", f"{root}/rejects", f"{root}/checkpoint", CAUGHT_UP)
+    common.run_until_caught_up(query)
+    return event_state.read_event_state(spark, f"{root}/state")
+
+
 def stream_archive_publish(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Feed responses streamed through archive and then publish; one outcome row per poll."""
     from roadpulse.streaming import archive_publish, common

@@ -111,17 +111,18 @@ def _decoded(topic_records: DataFrame) -> DataFrame:
     return computed_once(parts.withColumn("reason", reason))
 
 
-def decode(topic_records: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
+def decode(topic_records: DataFrame, now=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """``(events, rejects)`` from topic records ``(topic, partition, offset, value, ...)``.
 
     A value is valid when it is UTF-8 text of one JSON object holding all 22 mandatory fields and no keys
     beyond them and the two times.  Fields come back as text; a null or absent time becomes ``now`` in
-    epoch milliseconds, 0 is kept.  Rejects carry topic, partition, offset and the reason.
+    epoch milliseconds, 0 is kept.  Events also carry the columns ``keep`` of their topic record.  Rejects carry
+    topic, partition, offset and the reason.
     """
     parts = _decoded(topic_records)
     now_ms = times.now_millis(clock(now))
     events = parts.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", *keep,
         *[F.col("_texts")[k].alias(k) for k in schemas.MESSAGE_FIELDS],
         *[_message_time(F.col("_texts"), k, now_ms).alias(k) for k in schemas.MESSAGE_TIMES],
     )

@@ -44,7 +44,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.schema(READ_SCHEMA).option("wholetext", True).text(root)
     return files.select(
         "archive_time", "poll_id",
-        F.posexplode(F.from_json("value", "array<string>")).alias("pos", "record"),
+        F.posexplode(F.from_json("value", "array<string>", jsontext.STRICT)).alias("pos", "record"),
     )
 
 
@@ -52,7 +52,7 @@ def infer_table(spark: SparkSession, root: str) -> DataFrame:
     """The archived records as a table: columns are the union of keys, missing values null, types
     inferred by Spark's JSON reader (nested objects become structs)."""
     try:
-        table = spark.read.option("multiLine", True).json(root)
+        table = spark.read.option("multiLine", True).option("maxStringLen", jsontext.STRICT["maxStringLen"]).json(root)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

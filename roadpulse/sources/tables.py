@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse import schemas
+from roadpulse import schemas, session
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,6 +16,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the checkpoint root and read back: computed once, however often it is
+    used, and safe from the loss of executors."""
+    path = session.fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw table (26 data columns plus ``updated_day``) from a Parquet file or partitioned folder."""
     return read_written(spark, path, schemas.RAW_TABLE_SCHEMA)

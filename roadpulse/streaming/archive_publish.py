@@ -13,6 +13,7 @@ together give one outcome row per poll.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions import jsontext
 from roadpulse.operators import snapshots
 from roadpulse.plans import publish
 from roadpulse.sources import archive
@@ -45,7 +46,7 @@ def publish_batch(files: DataFrame, sink: publish.TopicSink, ledger: str, batch_
     spark = files.sparkSession
     sent = common.read_optional(spark, ledger, PUBLISH_LEDGER_SCHEMA).select("poll_id")
     records = files.dropDuplicates(["poll_id"]).join(sent, "poll_id", "left_anti").select(
-        "poll_id", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "record"),
+        "poll_id", F.posexplode(F.from_json("value", "array<string>", jsontext.STRICT)).alias("pos", "record"),
     ).persist()
     try:
         publish.publish_records(records, sink, now)
