@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas, session
-from roadpulse.operators import clearance, dedup, messages, nearby, presence, profiling, quality, rides, snapshots, typed_load
-from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish, reconcile, report_updates
+from roadpulse.operators import clearance, dedup, messages, nearby, presence, profiling, quality, rides, shapes, snapshots, typed_load
+from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish, reconcile, report_updates, timelines
 from roadpulse.sources import archive, lake, tables
 
 LIVE_SELECTION = None  # the live map's drop-down starts with no selection: every type counts
@@ -306,6 +306,27 @@ def duplicate_events(spark: SparkSession, tables_dir: str, metres: float = nearb
     return nearby.duplicate_events(models.dim_events(_staging(spark, tables_dir)), metres)
 
 
+def active_events_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each moment at which the number of events under way changes, per event type."""
+    _start(spark)
+    return timelines.active_events_over_time(models.dim_events(_staging(spark, tables_dir)))
+
+
+def distinct_events_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct events per day, week and four weeks, from stored daily summaries."""
+    _start(spark)
+    return timelines.distinct_events_by_period(tables.stored(timelines.daily_event_sketches(_raw(spark, tables_dir)), "event-sketches"))
+
+
+def road_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and length of each event's road shape; shapes that cannot be decoded are written to rejects."""
+    _start(spark)
+    versions = dedup.dedup_versions(_raw(spark, tables_dir).where(F.col("RoadwayName").isNotNull()))
+    found, rejects = shapes.road_shapes(dedup.latest_per_event(versions))
+    tables.write_rejects(rejects, session.fresh_dir(spark, "rejects"))
+    return found
+
+
 def update_reports(spark: SparkSession, tables_dir: str, since: datetime.datetime | None = None) -> DataFrame:
     """Reports stored before ``since`` (default: a week before the newest ingestion) brought up to date from the raw rows
     ingested after it; returns the report rows that changed."""
@@ -418,6 +439,12 @@ def clearance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clearance.clearance_report(tables.stored(clearance.event_listings(_polls(spark, tables_dir)), "listings"))
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each span in which every poll failed, with the time without data."""
+    _start(spark)
+    return timelines.feed_outages(_polls(spark, tables_dir))
+
+
 def id_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed record, its ``ID`` text, or a generated UUID text when the key is absent."""
     _start(spark)
@@ -643,6 +670,12 @@ def messages_decode(spark: SparkSession, tables_dir: str, now=None) -> DataFrame
     return events
 
 
+def message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each topic message, the stored event version valid when it was sent, and whether the message is older."""
+    _start(spark)
+    return timelines.message_versions(_topic_records(spark, tables_dir), _staging(spark, tables_dir))
+
+
 def message_time_defaults(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Message times with null or absent values filled from the clock."""
     _start(spark)
