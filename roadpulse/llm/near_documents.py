@@ -42,6 +42,7 @@ SKETCHES_PER_KEY = 3
 SIGNATURE_BINS = 512
 ESTIMATE_ERROR = 0.05
 MATRIX_CELLS = 2_000_000
+PAIRS_AT_A_TIME = 20_000
 
 _random = np.random.default_rng(5)
 _SEEDS = _random.integers(0, 1 << 63, (KEYS * SKETCHES_PER_KEY, 1), np.uint64)
@@ -122,13 +123,25 @@ def signature(found: np.ndarray) -> bytes:
     return marks.tobytes()
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The Jaccard index of every row of ``a`` with every row of ``b``, from their signatures."""
+def similar_signatures(a: np.ndarray, b: np.ndarray, apart: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(i, j)`` of rows of ``a`` and ``b``, of those that are ``apart``, whose signatures estimate a Jaccard index of
+    ``least`` or more: the equal marks among the bins that are not empty on both sides.
+
+    Equal marks have equal last bits, and bits of all pairs are compared by one matrix product, so whole marks are
+    only compared for the pairs that are left.
+    """
     both_empty = (a == 0).astype(np.float32) @ (b == 0).astype(np.float32).T
-    equal = np.zeros((len(a), len(b)), np.int16)
-    for i in range(SIGNATURE_BINS):
-        equal += a[:, i, None] == b[:, i]
-    return (equal - both_empty) / np.maximum(SIGNATURE_BINS - both_empty, 1)
+    signs = [(marks & 1).astype(np.float32) * 2 - 1 for marks in (a, b)]
+    equal_bits = (SIGNATURE_BINS + signs[0] @ signs[1].T) / 2
+    i, j = np.nonzero(apart & (equal_bits >= SIGNATURE_BINS * least + both_empty * (1 - least) - 0.01))
+    found = [np.zeros(0, bool)]
+    for begin in range(0, len(i), PAIRS_AT_A_TIME):
+        p, q = i[begin:begin + PAIRS_AT_A_TIME], j[begin:begin + PAIRS_AT_A_TIME]
+        empty = both_empty[p, q]
+        equal = np.count_nonzero(a[p] == b[q], axis=1)
+        found.append((equal - empty) / np.maximum(SIGNATURE_BINS - empty, 1) >= least)
+    near = np.concatenate(found)
+    return i[near], j[near]
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,9 +241,8 @@ def _unsettled_pairs(blocks: DataFrame, least: float) -> DataFrame:
                 a, b = left.values, right.values if right.is_valid else left.values
                 marks = [np.frombuffer(b"".join(x.field("signature").to_pylist()), np.uint8).reshape(len(x), -1)
                          for x in (a, b)]
-                near = estimated_similarity(*marks) >= least - ESTIMATE_ERROR
-                near &= a.field("component").to_numpy()[:, None] != b.field("component").to_numpy()
-                i, j = np.nonzero(near)
+                apart = a.field("component").to_numpy()[:, None] != b.field("component").to_numpy()
+                i, j = similar_signatures(*marks, apart, least - ESTIMATE_ERROR)
                 found.append(np.sort([a.field("node").to_numpy()[i], b.field("node").to_numpy()[j]], axis=0))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])

@@ -241,3 +241,20 @@ def test_byte_pairs_of_many_long_words():
     codec = byte_pairs.Codec(data)
     codec.learn(words)
     assert all(list(codec.words[word]) == encoding.encode_ordinary(word) for word in words)
+
+
+def test_similar_signatures_equal_comparing_every_mark():
+    chosen = np.random.default_rng(12)
+    base = chosen.integers(0, 256, (1, near_documents.SIGNATURE_BINS), np.uint8)
+    a, b = (np.where(chosen.random((60, 1)) * 0.6 > chosen.random((60, base.shape[1])), chosen.integers(0, 256, (60, base.shape[1])), base)
+            .astype(np.uint8) for _ in "ab")
+    a[:5, 100:], b[:5, 100:] = 0, 0
+    apart = chosen.random((60, 60)) < 0.8
+    expected = set()
+    for i in range(60):
+        for j in range(60):
+            used = (a[i] != 0) | (b[j] != 0)
+            if apart[i, j] and (a[i] == b[j])[used].sum() >= 0.75 * used.sum():
+                expected.add((i, j))
+    found = near_documents.similar_signatures(a, b, apart, 0.75)
+    assert set(zip(*map(np.ndarray.tolist, found), strict=True)) == expected and expected
