@@ -91,3 +91,15 @@ def test_coordinates_are_json_numbers(spark):
 def test_one_value_check_handles_null(spark):
     row = spark.range(1).select(jsontext.is_one_value(F.lit(None).cast("string")), jsontext.is_one_value(F.lit("1],[2")))
     assert tuple(row.head()) == (False, False)
+
+
+def test_very_long_values_are_archived_and_published(spark, scratch_dir):
+    # A made-up record whose description is longer than JSON parsers accept by default.
+    fields = ", ".join(f'"{name}": null' for name in schemas.MESSAGE_FIELDS if name != "Description")
+    row = spark.range(1).select(
+        F.lit("long").alias("poll_id"), F.lit("2024-05-01 12:00:00").cast("timestamp").alias("polled_at"),
+        F.concat(F.lit(f'[{{{fields}, "Description": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}]')).alias("payload"))
+    sink = publish.TopicSink(format="parquet", path=f"{scratch_dir}/topic", rejects=f"{scratch_dir}/rejects")
+    outcome = publish.archive_and_publish(spark, row, f"{scratch_dir}/archive", sink).collect()
+    assert [(r.archived, r.published, r.rejected) for r in outcome] == [(True, 1, 0)]
+    assert spark.read.parquet(f"{scratch_dir}/topic").select(F.length("value")).first()[0] > 21_000_000
