@@ -37,6 +37,14 @@ def shuffled(seed: int, *columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
+def with_other_columns_aside(docs: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``step`` leaves of ``docs``, with the columns of ``docs``.  While it runs, all columns but those ``used`` have
+    names that no operator uses itself, so a table may have columns of any name."""
+    aside = {c: c if c in used else f"other column {i}" for i, c in enumerate(docs.columns)}
+    left = step(docs.toDF(*aside.values()))
+    return left.select(*[F.col(f"`{hidden}`").alias(c) for c, hidden in aside.items()])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so later steps neither recompute it nor
     depend on the executors that made it."""

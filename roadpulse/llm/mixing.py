@@ -95,4 +95,4 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
 def emit_copies(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The mix itself: each document repeated ``copies`` times, with only ``columns``."""
     return mixed.where("copies > 0").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[F.col(f"`{c}`") for c in columns])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import byte_pairs, exact_dedup, mixing, near_documents, toxicity
-from roadpulse.llm.common import ascii_lower, count_words, stored
+from roadpulse.llm.common import ascii_lower, count_words, stored, with_other_columns_aside
 from roadpulse.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Leaves out documents that are more likely toxic than not, as the labelled documents show it."""
     labelled = read_table(spark, tables_dir, "documents")
     model = toxicity.fit(labelled, read_table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).where("toxic_chance < 0.5").select(*docs.columns)
+    return with_other_columns_aside(docs, ("text",), lambda df: toxicity.score(df, model).where("toxic_chance < 0.5"))
 
 
 def drop_repeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,13 +28,16 @@ def drop_repeated_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of every class of near copies."""
-    return near_documents.drop_near_duplicates(docs, least=0.8)
+    return with_other_columns_aside(docs, ("doc_id", "text"), lambda df: near_documents.drop_near_duplicates(df, least=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that the sources weigh 3, 1, 2 in turn."""
-    mixed = mixing.mix_sources(docs, count_words(F.col("text")), weights=(3, 1, 2), total=1.5, most_copies=2.0)
-    return mixing.emit_copies(mixed, docs.columns)
+    def mix(df: DataFrame) -> DataFrame:
+        mixed = mixing.mix_sources(df, count_words(F.col("text")), weights=(3, 1, 2), total=1.5, most_copies=2.0)
+        return mixing.emit_copies(mixed, df.columns)
+
+    return with_other_columns_aside(docs, ("doc_id", "text", "source"), mix)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -258,3 +258,14 @@ def test_similar_signatures_equal_comparing_every_mark():
                 expected.add((i, j))
     found = near_documents.similar_signatures(a, b, apart, 0.75)
     assert set(zip(*map(np.ndarray.tolist, found), strict=True)) == expected and expected
+
+
+def test_stages_keep_columns_named_like_their_own(spark, sf0001):
+    names = ["size", "_node", "toxic_chance", "severity", "source_size", "target", "copies", "row", "key", "bin", "rank", "a.b"]
+    docs = corpus(spark, [" ".join(sentence(i % 9)) for i in range(12)]).select("doc_id", "text", "source", *[
+        F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in names])
+    for stage in (stages.drop_toxic_texts, stages.drop_repeated_texts, stages.drop_near_copies, stages.mix_sources):
+        docs = stage(spark, docs, sf0001)
+        assert docs.columns == ["doc_id", "text", "source", *names]
+    rows = docs.collect()
+    assert rows and all(row[name] == f"{name} {row.doc_id}" for row in rows for name in names)
