@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _kept(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     state = _fingerprint(edges)
-    while True:
+    while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = stored(both.groupBy("a").agg(F.min("b").alias("low")), "component-lows")
         larger = both.join(nearest, "a").where("b > a").select(
@@ -32,6 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
 
 
+def joined_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups(id, component)`` after ``links(a, b)`` between their ids have joined some of the components."""
+    between = links.join(groups.toDF("a", "from"), "a").join(groups.toDF("b", "to"), "b").where("from <> to")
+    renamed = connected_components(between.select(F.col("from").alias("a"), F.col("to").alias("b")))
+    return stored(groups.join(renamed.toDF("component", "joined"), "component", "left").select(
+        "id", F.coalesce("joined", "component").alias("component")), "component-names")
+
+
 def _kept(edges: DataFrame) -> DataFrame:
     return stored(edges.distinct(), "component-edges")
 

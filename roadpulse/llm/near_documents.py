@@ -12,10 +12,11 @@ shared order.
 
 Texts with the same words are compared once.  The documents under a key are first compared with the most
 central of them, the one with the most company under all its keys, which for copies of one text is as a rule
-the text itself.  Where a key still holds several classes after that, the documents of different classes are
-compared block by block by signatures that estimate the share of common shingles, and pairs within
-``ESTIMATE_ERROR`` of the limit are verified too.  A crowd of near copies thus costs one alignment each
-instead of one for every pair.
+the text itself.  While some key holds more than ``crowd`` documents that are in no class with another, these are
+compared with the most central among themselves, as long as their number falls by a tenth each time.  Where a key still holds
+several classes after that, the documents outside the largest are compared with all others block by block, by
+signatures that estimate the share of common shingles, and pairs within ``ESTIMATE_ERROR`` of the limit are verified
+too.  A crowd of near copies thus costs a few alignments each instead of one for every pair.
 
 Defined results: letter case and punctuation are ignored; texts of fewer than five words are one shingle of
 all their words; null, empty and wordless texts have the same (no) words and so are copies; rows without an
@@ -32,9 +33,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.blocks import paired_blocks
+from roadpulse.llm.blocks import BLOCK, paired_blocks
 from roadpulse.llm.common import small_batches, stored, whole_text
-from roadpulse.llm.components import connected_components
+from roadpulse.llm.components import connected_components, joined_components
 
 SHINGLE_WORDS = 5
 KEYS = 24
@@ -43,6 +44,7 @@ SIGNATURE_BINS = 512
 ESTIMATE_ERROR = 0.05
 MATRIX_CELLS = 2_000_000
 PAIRS_AT_A_TIME = 20_000
+PAIRS_A_TASK = 2_000
 
 _random = np.random.default_rng(5)
 _SEEDS = _random.integers(0, 1 << 63, (KEYS * SKETCHES_PER_KEY, 1), np.uint64)
@@ -228,7 +230,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             similar = [similarity(a.values.to_numpy(), b.values.to_numpy(), least) >= least for a, b in texts]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    both = pairs.join(texts.toDF("a", "first"), "a").join(texts.toDF("b", "second"), "b")
+    # Pairs are few bytes but much work, so their number decides the number of tasks.
+    tasks = pairs.count() // PAIRS_A_TASK + 1
+    both = pairs.join(texts.toDF("a", "first"), "a").repartition(tasks, "b").join(texts.toDF("b", "second"), "b")
     return stored(both.mapInArrow(verify, "a bigint, b bigint"), "near-links")
 
 
@@ -250,8 +254,33 @@ def _unsettled_pairs(blocks: DataFrame, least: float) -> DataFrame:
     return blocks.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _centre_pairs(entries: DataFrame, least: float) -> DataFrame:
+    """Pairs of each key's most central document with every other one under the key whose length allows a link."""
+    rank = F.struct("company", (-F.col("node")).alias("order"), "size")
+    centres = stored(entries.groupBy("key").agg(F.max(rank).alias("centre")).select(
+        "key", (-F.col("centre.order")).alias("a"), F.col("centre.size").alias("other_size")), "near-centres")
+    alike = F.least("size", "other_size") >= least * F.greatest("size", "other_size")
+    pairs = entries.join(centres, "key").where((F.col("node") != F.col("a")) & alike)
+    return stored(pairs.select("a", F.col("node").alias("b")).distinct(), "near-pairs")
+
+
+def _unsettled(entries: DataFrame, groups: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of keys that hold several classes, with each document's ``component`` and whether that is the
+    ``largest`` under the key; and the ``(key, node)`` alone in their class, of keys with more than ``crowd`` of them."""
+    placed = stored(entries.join(groups.toDF("node", "component"), "node"), "near-placed")
+    classes = stored(placed.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("held"), F.min("node").alias("node")), "near-classes")
+    keys = stored(classes.groupBy("key").agg(
+        F.max(F.struct("held", "component")).alias("top"), F.count(F.lit(1)).alias("classes"),
+        F.count_if(F.col("held") == 1).alias("alone")).where("classes > 1").select(
+        "key", F.col("top.component").alias("main"), "alone"), "near-unsettled")
+    unsettled = placed.join(keys.drop("alone"), "key").withColumn("largest", F.col("component") == F.col("main"))
+    alone = classes.where("held = 1").join(keys.where(F.col("alone") > crowd), "key", "left_semi").select("key", "node")
+    return unsettled, alone
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", crowd: int = BLOCK) -> DataFrame:
     """One row per document: ``(<id>, class_id, kept)``.
 
     A class is everything reachable over pairs of similarity ``least`` or more; it is named by its smallest id,
@@ -270,24 +299,23 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_column: str =
     crowds = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     entries = stored(entries.join(crowds, "key"), "near-entries")
     company = entries.groupBy("node").agg(F.sum("members").alias("company"))
-    ranked = entries.join(company, "node").withColumn("rank", F.struct("company", (-F.col("node")).alias("order"), "size"))
-    centres = stored(ranked.groupBy("key").agg(F.max("rank").alias("centre")).select(
-        "key", (-F.col("centre.order")).alias("a"), F.col("centre.size").alias("other_size")), "near-centres")
-    alike = F.least("size", "other_size") >= least * F.greatest("size", "other_size")
-    pairs = entries.join(centres, "key").where((F.col("node") != F.col("a")) & alike)
-    pairs = stored(pairs.select("a", F.col("node").alias("b")).distinct(), "near-pairs")
-    links = _verified(pairs, rows.select("node", "text"), least)
-
-    groups = connected_components(links).toDF("node", "component")
-    placed = stored(entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")),
-                    "near-placed")
-    classes = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    unsettled = placed.join(stored(classes.where("low <> high").select("key"), "near-unsettled"), "key", "left_semi")
-    compared = paired_blocks(unsettled.join(texts.select("node", "signature"), "node"), "key", F.col("members"),
-                             ["node", "component", "signature"])
-    rest = stored(_unsettled_pairs(compared, least), "near-pairs")
-    more = _verified(rest, rows.select("node", "text"), least)
-    groups = connected_components(links.unionByName(more))
+    entries = stored(entries.join(company, "node"), "near-entries")
+
+    found = _verified(_centre_pairs(entries, least), rows.select("node", "text"), least)
+    groups = joined_components(entries.select(F.col("node").alias("id"), F.col("node").alias("component")).distinct(), found)
+    waiting = None
+    while True:
+        unsettled, alone = _unsettled(entries, groups, crowd)
+        before, waiting = waiting, alone.count()
+        if not waiting or before and waiting > 0.9 * before:
+            break
+        pairs = _centre_pairs(entries.join(alone, ["key", "node"], "left_semi"), least)
+        groups = joined_components(groups, _verified(pairs, rows.select("node", "text"), least))
+
+    blocks = paired_blocks(unsettled.join(texts.select("node", "signature"), "node"), "key", F.col("members"),
+                           ["node", "component", "signature"], F.col("largest"))
+    rest = stored(_unsettled_pairs(blocks, least), "near-pairs")
+    groups = joined_components(groups, _verified(rest, rows.select("node", "text"), least))
 
     classes = texts.select("content", "node").join(groups.toDF("node", "component"), "node", "left").select(
         "content", F.coalesce("component", "node").alias("class_id"))
