@@ -7,8 +7,11 @@ A record is a JSON object held as text.  Three parses of it are combined:
   objects as compact JSON in their original key order;
 * ``from_json(..., map<string,variant>)`` gives each value's JSON type, visible in its JSON text.
 
-From these a value's JSON literal is its text for objects and arrays (keeping nested key order) and the
-variant's JSON for scalars (strings quoted and escaped, numbers, booleans, null).
+From these a value's JSON literal is its text for numbers, objects and arrays (keeping digits and nested key order)
+and the variant's JSON for other scalars (strings quoted and escaped, booleans, null).
+
+Spark's parser writes some numbers anew (``42.50`` as ``42.5``, ``1E3`` as ``1000.0``).  Where a text may hold such a
+number, its numbers are parsed as strings behind a mark, which is taken away again afterwards.
 """
 
 from pyspark.sql import Column
@@ -22,6 +25,35 @@ VARIANT_MAP = "map<string,variant>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
+# Marks a number; a code point that Unicode reserves for use inside a program.
+NUMBER_MARK = "\ufdd0"
+# Forms that the parser may write anew: exponents, a last zero after the point, minus zero, very small, large or long numbers.
+REWRITTEN_NUMBER = r"[0-9][eE]|\.[0-9]*0(?![0-9])|-0|0\.00|[0-9]{7}\.|[0-9.]{16}"
+# From the end of the last number: anything but numbers, strings as a whole; then a number.
+NEXT_NUMBER = r'(?s)\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def may_rewrite_numbers(text: Column) -> Column:
+    """Whether a text may hold a number that Spark's parser does not keep as written."""
+    return text.rlike(REWRITTEN_NUMBER)
+
+
+def _marked(text: Column) -> Column:
+    marked = F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+    return F.when(may_rewrite_numbers(text), marked).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    plain = F.regexp_replace(text, f'"?{NUMBER_MARK}([0-9.eE+\\-]++)"?', "$1")
+    return F.when(F.contains(text, F.lit(NUMBER_MARK)), plain).otherwise(text)
+
+
+def element_texts(array: Column) -> Column:
+    """The elements of a JSON array as texts, numbers as written.  Whether the text is valid JSON is not checked here:
+    a malformed number such as ``01`` passes."""
+    return F.transform(F.from_json(_marked(array), "array<string>", STRICT), _unmarked)
+
+
 def is_one_value(text: Column) -> Column:
     """Whether a text is exactly one JSON value, with nothing after it.
 
@@ -37,7 +69,7 @@ def object_keys(record: Column) -> Column:
 
 
 def text_map(record: Column) -> Column:
-    return F.from_json(record, TEXT_MAP, STRICT)
+    return F.transform_values(F.from_json(_marked(record), TEXT_MAP, STRICT), lambda _, value: _unmarked(value))
 
 
 def variant_map(record: Column) -> Column:
@@ -57,12 +89,11 @@ def is_number(variants: Column, key) -> Column:
 def json_literal(texts: Column, variants: Column, key) -> Column:
     """The JSON literal of ``key``'s value, or null when the key is absent.
 
-    Scalars are written from the variant (strings quoted and escaped); objects and arrays keep the text they
-    were parsed from, so nested keys stay in their original order.
+    Strings, booleans and null are written from the variant (strings quoted and escaped); numbers, objects and
+    arrays keep the text they were parsed from, so digits and the order of nested keys stay as they were.
     """
     scalar = F.to_json(variants[key])
-    nested = scalar.startswith("{") | scalar.startswith("[")
-    return F.when(nested, texts[key]).otherwise(scalar)
+    return F.when(scalar.rlike(r"^[-0-9{\[]"), texts[key]).otherwise(scalar)
 
 
 def json_member(name: str, literal: Column) -> Column:

@@ -63,9 +63,8 @@ def encode_records(records: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
     """``(values, rejects)``: one UTF-8 JSON value per projectable record, fields in declared order.
 
     The 22 fields keep the record's own JSON values and types; nulls are written, never omitted.  A value is
-    written by one ``to_json`` over the fields as variants, unless a field may hold an object or array (its
-    text starts with ``{`` or ``[``): then it is written field by field from the original text, keeping
-    nested key order.
+    written by one ``to_json`` over the fields as variants, unless a number may lose its form or a field may hold an
+    object or array (its text starts with ``{`` or ``[``): then it is written field by field from the original text.
     """
     parts = _with_message_parts(records).withColumn("_variants", jsontext.variant_map(F.col("record")))
     now_ms = times.now_millis(clock(now))
@@ -80,10 +79,10 @@ def encode_records(records: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
         for k in schemas.MESSAGE_FIELDS
     ] + [jsontext.json_member(k, now_ms.cast("string")) for k in schemas.MESSAGE_TIMES]
     texts = F.col("_texts")
-    maybe_nested = F.lit(False)
+    by_field = jsontext.may_rewrite_numbers(F.col("record"))
     for k in schemas.MESSAGE_FIELDS:
-        maybe_nested = maybe_nested | F.coalesce(texts[k].startswith("{") | texts[k].startswith("["), F.lit(False))
-    value = F.when(maybe_nested, jsontext.json_object(members)).otherwise(fast)
+        by_field = by_field | F.coalesce(texts[k].startswith("{") | texts[k].startswith("["), F.lit(False))
+    value = F.when(by_field, jsontext.json_object(members)).otherwise(fast)
     values = parts.where(F.size("_missing") == 0).select("poll_id", "pos", F.encode(value, "UTF-8").alias("value"))
     rejects = parts.where(F.size("_missing") > 0).select("poll_id", "pos", F.col("_missing").alias("missing"))
     return values, rejects

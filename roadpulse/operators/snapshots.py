@@ -37,7 +37,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     payload = F.col("payload")
     return polls.select(
         "poll_id", "polled_at",
-        F.from_json(payload, "array<string>", jsontext.STRICT).alias("records"),
+        jsontext.element_texts(payload).alias("records"),
         _valid(payload).alias("valid"),
     )
 
@@ -169,19 +169,19 @@ def _normalized_variant(key: str) -> Column:
 def normalized_line() -> Column:
     """The lake line: one JSON object with the 26 allow-listed keys in lake order.
 
-    Written by one ``to_json`` over the values as variants.  Variants store object keys sorted, so a record
-    whose allow-listed value may be an object or array (its text starts with ``{`` or ``[``) is written key by
-    key from the original text instead, keeping nested key order.
+    Written by one ``to_json`` over the values as variants.  Variants store object keys sorted and numbers without
+    their form, so a record with such numbers, or whose allow-listed value may be an object or array (its text starts
+    with ``{`` or ``[``), is written key by key from the original text instead.
     """
     fast = F.to_json(F.struct(*[_normalized_variant(k).alias(k) for k in schemas.LAKE_KEYS]),
                      {"ignoreNullFields": "false"})
     exact = jsontext.json_object([jsontext.json_member(k, normalized_literal(k)) for k in schemas.LAKE_KEYS])
     texts = F.col("_texts")
-    maybe_nested = F.lit(False)
+    by_key = jsontext.may_rewrite_numbers(F.col("record"))
     for k in schemas.LAKE_KEYS:
         if k not in ("LastUpdated", "ingestion_time"):
-            maybe_nested = maybe_nested | F.coalesce(texts[k].startswith("{") | texts[k].startswith("["), F.lit(False))
-    return F.when(maybe_nested, exact).otherwise(fast)
+            by_key = by_key | F.coalesce(texts[k].startswith("{") | texts[k].startswith("["), F.lit(False))
+    return F.when(by_key, exact).otherwise(fast)
 
 
 def normalize(records: DataFrame, carry_forward: bool = True) -> DataFrame:

@@ -44,7 +44,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.schema(READ_SCHEMA).option("wholetext", True).text(root)
     return files.select(
         "archive_time", "poll_id",
-        F.posexplode(F.from_json("value", "array<string>", jsontext.STRICT)).alias("pos", "record"),
+        F.posexplode(jsontext.element_texts(F.col("value"))).alias("pos", "record"),
     )
 
 

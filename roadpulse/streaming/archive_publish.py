@@ -46,7 +46,7 @@ def publish_batch(files: DataFrame, sink: publish.TopicSink, ledger: str, batch_
     spark = files.sparkSession
     sent = common.read_optional(spark, ledger, PUBLISH_LEDGER_SCHEMA).select("poll_id")
     records = files.dropDuplicates(["poll_id"]).join(sent, "poll_id", "left_anti").select(
-        "poll_id", F.posexplode(F.from_json("value", "array<string>", jsontext.STRICT)).alias("pos", "record"),
+        "poll_id", F.posexplode(jsontext.element_texts(F.col("value"))).alias("pos", "record"),
     ).persist()
     try:
         publish.publish_records(records, sink, now)
