@@ -27,8 +27,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxS
 
 # Marks a number; a code point that Unicode reserves for use inside a program.
 NUMBER_MARK = "\ufdd0"
-# Forms that the parser may write anew: exponents, a last zero after the point, minus zero, very small, large or long numbers.
-REWRITTEN_NUMBER = r"[0-9][eE]|\.[0-9]*0(?![0-9])|-0|0\.00|[0-9]{7}\.|[0-9.]{16}"
+# Numbers in a JSON object or array that the parser may write anew: minus zero, 16 digits or more, large or very small
+# ones, and those with an exponent or a last zero after the point.
+REWRITTEN_NUMBER = r"[:,\[]\s*-?(?:(?<=-)0|[0-9.]{17}|[0-9]{7,}\.|0\.00|[0-9]+(?:\.[0-9]*)?[eE]|[0-9]+\.[0-9]*0(?![0-9]))"
 # From the end of the last number: anything but numbers, strings as a whole; then a number.
 NEXT_NUMBER = r'(?s)\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 
