@@ -40,8 +40,7 @@ def may_rewrite_numbers(text: Column) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    marked = F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
-    return F.when(may_rewrite_numbers(text), marked).otherwise(text)
+    return F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
 
 
 def _unmarked(text: Column) -> Column:
@@ -52,7 +51,8 @@ def _unmarked(text: Column) -> Column:
 def element_texts(array: Column) -> Column:
     """The elements of a JSON array as texts, numbers as written.  Whether the text is valid JSON is not checked here:
     a malformed number such as ``01`` passes."""
-    return F.transform(F.from_json(_marked(array), "array<string>", STRICT), _unmarked)
+    exact = F.transform(F.from_json(_marked(array), "array<string>", STRICT), _unmarked)
+    return F.when(may_rewrite_numbers(array), exact).otherwise(F.from_json(array, "array<string>", STRICT))
 
 
 def is_one_value(text: Column) -> Column:
@@ -70,7 +70,8 @@ def object_keys(record: Column) -> Column:
 
 
 def text_map(record: Column) -> Column:
-    return F.transform_values(F.from_json(_marked(record), TEXT_MAP, STRICT), lambda _, value: _unmarked(value))
+    exact = F.transform_values(F.from_json(_marked(record), TEXT_MAP, STRICT), lambda _, value: _unmarked(value))
+    return F.when(may_rewrite_numbers(record), exact).otherwise(F.from_json(record, TEXT_MAP, STRICT))
 
 
 def variant_map(record: Column) -> Column:
