@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas, session
-from roadpulse.operators import clearance, dedup, messages, nearby, presence, profiling, quality, rides, shapes, snapshots, typed_load
+from roadpulse.operators import (
+    clearance, county_gaps, dedup, drift, messages, nearby, outlook, presence, profiling, quality, rides, shapes, snapshots, typed_load,
+)
 from roadpulse.plans import dashboards, ingest, insights, materialize, models, publish, reconcile, report_updates, timelines
 from roadpulse.sources import archive, lake, tables
 
@@ -306,6 +308,12 @@ def duplicate_events(spark: SparkSession, tables_dir: str, metres: float = nearb
     return nearby.duplicate_events(models.dim_events(_staging(spark, tables_dir)), metres)
 
 
+def fill_missing_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each event without a county, that of the nearest event with one, and the distance to it."""
+    _start(spark)
+    return county_gaps.fill_missing_county(models.dim_events(_staging(spark, tables_dir)))
+
+
 def active_events_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each moment at which the number of events under way changes, per event type."""
     _start(spark)
@@ -439,6 +447,18 @@ def clearance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clearance.clearance_report(tables.stored(clearance.event_listings(_polls(spark, tables_dir)), "listings"))
 
 
+def clearance_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every event now in the feed, its age and how much longer it will probably last."""
+    _start(spark)
+    return outlook.clearance_outlook(tables.stored(clearance.event_listings(_polls(spark, tables_dir)), "listings"))
+
+
+def feed_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and key, how many event records carry the key and with what kind of value."""
+    _start(spark)
+    return drift.feed_key_drift(_polls(spark, tables_dir))
+
+
 def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each span in which every poll failed, with the time without data."""
     _start(spark)
@@ -601,6 +621,19 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_raw(spark, paths.raw)
 
 
+def report_live_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed responses to a live map table that leaves out the events that have ended; replaced in full and read back."""
+    _start(spark)
+    paths = _ingest_paths(spark)
+    polls = _polls(spark, tables_dir)
+    ingest.ingest_snapshots(spark, polls, paths)
+    current = presence.current_presence(tables.stored(presence.last_listings(polls), "last-listings"))
+    live = models.report_live(models.staging_events(tables.raw_columns(tables.read_raw(spark, paths.raw))))
+    path = session.fresh_dir(spark, "live-map")
+    tables.write_table(presence.still_listed(live, current), path)
+    return spark.read.schema(live.schema).parquet(path)
+
+
 def snapshots_to_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed responses through lake, raw and compaction to all six models: ``(stage, rows)``."""
     _start(spark)

@@ -29,3 +29,8 @@ def current_presence(listings: DataFrame) -> DataFrame:
     newest = listings.agg(F.max("last_seen_at")).first()[0]
     return listings.where(F.col("ID").isNotNull()).select(
         "ID", (F.col("last_seen_at") == F.lit(newest).cast("timestamp")).alias("is_current"), "last_seen_at")
+
+
+def still_listed(report: DataFrame, presence: DataFrame) -> DataFrame:
+    """The rows of a report whose ``ID`` is current in ``current_presence``, unchanged."""
+    return report.join(presence.where("is_current").select("ID"), "ID", "left_semi").select(*report.columns)
