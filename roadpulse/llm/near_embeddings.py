@@ -2,9 +2,10 @@
 
 Each of several tables projects the unit vectors onto eight random directions and rounds the result to the
 nearest point of the E8 lattice.  A vector is entered in that point's cell and in the cells of the
-neighbouring points its remainder leans to, and vectors that meet in a cell are compared by cosine.  A pair
-at cosine 0.9 meets in a table with probability about 0.91, so three tables find more than 99.9 % of such
-pairs; closer pairs meet more often.
+neighbouring points its remainder leans to, and vectors that meet in a cell are compared by cosine.  Larger
+tables get finer cells, named by two or three lattice points of separate projections, so that a cell's
+vectors stay few and the share of pairs compared falls as the rows grow (``FINENESS``).  At every size more
+than 99.5 % of the pairs at cosine 0.9 meet; closer pairs meet more often.
 
 Equal vectors are compared once.  Crowded cells are cut into blocks of bounded size that are compared block
 by block, and what leaves a task is a count and a root for each vector, not the pairs.  A pair that meets in
@@ -16,8 +17,9 @@ gives an empty result.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,29 @@ from roadpulse.llm.blocks import paired_blocks
 from roadpulse.llm.common import small_batches, stored
 from roadpulse.llm.components import connected_components
 
-TABLES = 3
 NEIGHBOURS = 5
-SCALE = 5.0
 PAIRS_AT_A_TIME = 200_000
+NAME = (1 << 31) - 1
+
+
+class Fineness(NamedTuple):
+    """How vectors are dealt into cells: lattice points to a cell name, tables, cells that a vector enters in each
+    table, and the length of the projected vectors, given for 64 dimensions."""
+    points: int
+    tables: int
+    entered: int
+    scale: float
+
+
+# From how many different vectors on each fineness is used.  They compare 6, 2, 0.5, 0.2, 0.07 and 0.02 % of random pairs.
+FINENESS = {
+    0: Fineness(1, 3, 6, 5.0),
+    100_000: Fineness(2, 4, 10, 3.5),
+    400_000: Fineness(2, 4, 12, 4.0),
+    2_000_000: Fineness(2, 5, 16, 4.5),
+    10_000_000: Fineness(2, 6, 16, 5.0),
+    100_000_000: Fineness(3, 8, 24, 4.0),
+}
 
 
 @lru_cache
@@ -64,18 +85,27 @@ def nearest_lattice_point(points: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
-def cells(units: np.ndarray, seed: int = 8) -> np.ndarray:
-    """The cells of each unit vector, ``TABLES * (1 + NEIGHBOURS)`` of them, as 64-bit names."""
+def cells(units: np.ndarray, fineness: Fineness, seed: int = 8) -> np.ndarray:
+    """The cells of each unit vector, ``tables * entered`` of them, as 31-bit names.  In each table a vector enters the
+    cells whose lattice points lie nearest to its projections."""
     random, found = np.random.default_rng(seed), []
-    for table in range(TABLES):
-        directions = np.linalg.qr(random.normal(size=(max(units.shape[1], 8), 8)))[0][:units.shape[1]]
-        naming = random.integers(1, 1 << 62, size=8) | 1
-        points = units @ directions * SCALE
-        home = nearest_lattice_point(points)
-        leaning = np.argsort(-(points - home) @ lattice_roots().T, axis=1, kind="stable")[:, :NEIGHBOURS]
-        entered = np.concatenate([home[:, None], home[:, None] + lattice_roots()[leaning]], axis=1)
-        found.append((np.rint(entered * 2).astype(np.int64) * naming).sum(axis=-1) * 8 + table)
-    return np.concatenate(found, axis=1)
+    rows, size = units.shape
+    for table in range(fineness.tables):
+        names, away = np.full((rows, 1), table), np.zeros((rows, 1))
+        for _ in range(fineness.points):
+            directions = np.linalg.qr(random.normal(size=(max(size, 8), 8)))[0][:size]
+            naming = random.integers(1, 1 << 62, size=8) | 1
+            points = units @ directions * (fineness.scale * np.sqrt(size / 64))
+            home = nearest_lattice_point(points)
+            leaning = np.argsort(-(points - home) @ lattice_roots().T, axis=1, kind="stable")[:, :NEIGHBOURS]
+            near = np.concatenate([home[:, None], home[:, None] + lattice_roots()[leaning]], axis=1)
+            added = (np.rint(near * 2).astype(np.int64) * naming).sum(axis=-1)
+            names = (names[:, :, None] * naming[0] + added[:, None]).reshape(rows, -1)
+            away = (away[:, :, None] + ((points[:, None] - near) ** 2).sum(axis=-1)[:, None]).reshape(rows, -1)
+            nearest = np.argsort(away, axis=1, kind="stable")[:, :fineness.entered]
+            names, away = np.take_along_axis(names, nearest, 1), np.take_along_axis(away, nearest, 1)
+        found.append(names)
+    return (np.concatenate(found, axis=1) >> 32 & NAME).astype(np.int32)
 
 
 def unit_rows(values: np.ndarray) -> np.ndarray:
@@ -84,17 +114,18 @@ def unit_rows(values: np.ndarray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: Iterator[pa.RecordBatch], fineness: Fineness) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, vectors = batch.column("id"), batch.column("vector")
         lengths = np.diff(vectors.offsets.to_numpy())
         for length in np.unique(lengths):
             rows = pa.array(np.flatnonzero(lengths == length))
             values = vectors.take(rows).flatten().to_numpy().reshape(len(rows), length)
-            names = cells(unit_rows(values)) ^ int(length)
+            names = cells(unit_rows(values), fineness)
             offsets = pa.array(np.arange(len(rows) + 1) * names.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [ids.take(rows), pa.ListArray.from_arrays(offsets, pa.array(names.ravel()))], names=["id", "cells"])
+                [ids.take(rows), pa.array(np.full(len(rows), length, np.int32)),
+                 pa.ListArray.from_arrays(offsets, pa.array(names.ravel()))], names=["id", "length", "cells"])
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -135,7 +166,7 @@ def _compare(cell: int, left: dict, right: dict | None, least: float) -> tuple[n
     other = right or left
     similar = left["unit"] @ other["unit"].T >= least
     a, b = np.nonzero(similar if right else np.triu(similar, 1))
-    new = [_first_meeting(left["cells"][a[i:i + PAIRS_AT_A_TIME]], other["cells"][b[i:i + PAIRS_AT_A_TIME]], cell)
+    new = [_first_meeting(left["cells"][a[i:i + PAIRS_AT_A_TIME]], other["cells"][b[i:i + PAIRS_AT_A_TIME]], cell & NAME)
            for i in range(0, len(a), PAIRS_AT_A_TIME)]
     keep = np.concatenate([np.zeros(0, bool), *new])
     a, b = a[keep], b[keep]
@@ -148,8 +179,8 @@ def _compare(cell: int, left: dict, right: dict | None, least: float) -> tuple[n
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_id",
-                           vector_column: str = "embedding") -> DataFrame:
-    """One row per vector: ``(<id>, n_links, component_id, kept)``.
+                           vector_column: str = "embedding", fineness: Fineness | None = None) -> DataFrame:
+    """One row per vector: ``(<id>, n_links, component_id, kept)``.  Without ``fineness`` the number of vectors sets it.
 
     ``n_links`` counts the other vectors at cosine ``least`` or more; ``component_id`` is the smallest id
     reachable over such links, and that vector is kept.
@@ -161,9 +192,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_column: st
     distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
                       "vectors")
 
-    names = stored(distinct.select("id", "vector").mapInArrow(_hash_batches, "id bigint, cells array<bigint>"),
-                   "vector-cells")
-    entries = names.select("id", "cells", F.explode("cells").alias("cell"))
+    if fineness is None:
+        rows_to_compare = distinct.count()
+        fineness = FINENESS[max(least_rows for least_rows in FINENESS if least_rows <= rows_to_compare)]
+    names = stored(distinct.select("id", "vector").mapInArrow(
+        partial(_hashed, fineness=fineness), "id bigint, length int, cells array<int>"), "vector-cells")
+    # Vectors of different lengths never share a cell.
+    entries = names.select("id", "length", "cells", F.explode(F.array_distinct("cells")).alias("name")).select(
+        "id", "cells", F.shiftleft(F.col("length").cast("long"), 32).bitwiseOR(F.col("name")).alias("cell"))
     crowds = stored(entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "vector-crowds")
     members = entries.join(crowds, "cell").join(distinct, "id")
     pairs = paired_blocks(members, "cell", F.col("size"), ["id", "copies", "vector", "cells"])

@@ -7,6 +7,7 @@ import base64
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -135,7 +136,26 @@ def test_cuckoo_filter_holds_and_forgets():
     assert cuckoo.contains(keys[1000:2000]).all() and cuckoo.contains(keys[:1000]).mean() < 0.01
 
 
-def test_near_embeddings_match_brute_force(spark):
+def test_finer_cells_compare_fewer_pairs_and_lose_none():
+    random_numbers = np.random.default_rng(5)
+    for size in (24, 64, 300):
+        a, b = near_embeddings.unit_rows(random_numbers.normal(size=(2000, size))), random_numbers.normal(size=(2000, size))
+        b = near_embeddings.unit_rows(b - (a * b).sum(axis=1, keepdims=True) * a)
+        b = 0.9 * a + np.sqrt(1 - 0.9**2) * b  # each at cosine 0.9 from its partner
+        shares = []
+        for fineness in near_embeddings.FINENESS.values():
+            cells, partners = near_embeddings.cells(a, fineness), near_embeddings.cells(b, fineness)
+            meet = np.zeros(len(a), bool)
+            for i in range(cells.shape[1]):
+                meet |= (partners == cells[:, i:i + 1]).any(axis=1)
+            assert meet.mean() >= 0.99
+            sizes = np.unique(cells, return_counts=True)[1]
+            shares.append((sizes * (sizes - 1)).sum() / (len(a) * (len(a) - 1)))
+        assert all(finer < 0.6 * coarser for coarser, finer in pairwise(shares)), shares
+
+
+@pytest.mark.parametrize("fineness", [None, *list(near_embeddings.FINENESS.values())[2::3]])
+def test_near_embeddings_match_brute_force(spark, fineness):
     random_numbers = np.random.default_rng(2)
     centres = random_numbers.normal(size=(300, 32))
     vectors = np.concatenate([centres, centres[:150] + 0.3 * random_numbers.normal(size=(150, 32)), centres[:20]])
@@ -143,7 +163,8 @@ def test_near_embeddings_match_brute_force(spark):
     linked = units @ units.T >= 0.9
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(1000, None), (1001, [0.0] * 32), (1002, [float("nan")] * 32), (1003, [1.0, None]), (1004, [])]
-    found = near_embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    found = near_embeddings.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), fineness=fineness)
     links = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
     wanted = linked.sum(axis=1) - 1
     assert sum(links[i][0] for i in range(len(vectors))) >= 0.99 * wanted.sum()
