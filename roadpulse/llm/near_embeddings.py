@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from roadpulse.llm.blocks import paired_blocks
 from roadpulse.llm.common import small_batches, stored
@@ -33,6 +34,7 @@ from roadpulse.llm.components import connected_components
 NEIGHBOURS = 5
 PAIRS_AT_A_TIME = 200_000
 NAME = (1 << 31) - 1
+CELLS = StructField("cells", ArrayType(IntegerType()))
 
 
 class Fineness(NamedTuple):
@@ -44,12 +46,13 @@ class Fineness(NamedTuple):
     scale: float
 
 
-# From how many different vectors on each fineness is used.  They compare 6, 2, 0.5, 0.2, 0.07 and 0.02 % of random pairs.
+# From how many different vectors on each fineness is used.  They compare 7, 2, 0.5, 0.2, 0.07 and 0.02 % of random pairs.
+# A vector is written once for each cell it enters, and comparing costs little beside that: few, large cells come first.
 FINENESS = {
-    0: Fineness(1, 3, 6, 5.0),
-    100_000: Fineness(2, 4, 10, 3.5),
-    400_000: Fineness(2, 4, 12, 4.0),
-    2_000_000: Fineness(2, 5, 16, 4.5),
+    0: Fineness(1, 2, 6, 4.5),
+    1_000_000: Fineness(1, 5, 6, 6.5),
+    3_000_000: Fineness(2, 4, 12, 4.0),
+    6_000_000: Fineness(2, 5, 16, 4.5),
     10_000_000: Fineness(2, 6, 16, 5.0),
     100_000_000: Fineness(3, 8, 24, 4.0),
 }
@@ -116,7 +119,7 @@ def unit_rows(values: np.ndarray) -> np.ndarray:
 
 def _hashed(batches: Iterator[pa.RecordBatch], fineness: Fineness) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, vectors = batch.column("id"), batch.column("vector")
+        vectors = batch.column("vector")
         lengths = np.diff(vectors.offsets.to_numpy())
         for length in np.unique(lengths):
             rows = pa.array(np.flatnonzero(lengths == length))
@@ -124,8 +127,8 @@ def _hashed(batches: Iterator[pa.RecordBatch], fineness: Fineness) -> Iterator[p
             names = cells(unit_rows(values), fineness)
             offsets = pa.array(np.arange(len(rows) + 1) * names.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [ids.take(rows), pa.array(np.full(len(rows), length, np.int32)),
-                 pa.ListArray.from_arrays(offsets, pa.array(names.ravel()))], names=["id", "length", "cells"])
+                [*batch.take(rows).columns, pa.ListArray.from_arrays(offsets, pa.array(names.ravel()))],
+                names=[*batch.schema.names, "cells"])
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -195,13 +198,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_column: st
     if fineness is None:
         rows_to_compare = distinct.count()
         fineness = FINENESS[max(least_rows for least_rows in FINENESS if least_rows <= rows_to_compare)]
-    names = stored(distinct.select("id", "vector").mapInArrow(
-        partial(_hashed, fineness=fineness), "id bigint, length int, cells array<int>"), "vector-cells")
+    member = distinct.select("id", "copies", "vector")
+    hashed = stored(member.mapInArrow(partial(_hashed, fineness=fineness), StructType([*member.schema, CELLS])), "vector-cells")
     # Vectors of different lengths never share a cell.
-    entries = names.select("id", "length", "cells", F.explode(F.array_distinct("cells")).alias("name")).select(
-        "id", "cells", F.shiftleft(F.col("length").cast("long"), 32).bitwiseOR(F.col("name")).alias("cell"))
+    cell = F.shiftleft(F.size("vector").cast("long"), 32).bitwiseOR(F.col("name"))
+    entries = hashed.withColumn("name", F.explode(F.array_distinct("cells"))).withColumn("cell", cell).drop("name")
     crowds = stored(entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "vector-crowds")
-    members = entries.join(crowds, "cell").join(distinct, "id")
+    members = entries.join(crowds, "cell")
     pairs = paired_blocks(members, "cell", F.col("size"), ["id", "copies", "vector", "cells"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

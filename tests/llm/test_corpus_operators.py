@@ -154,6 +154,11 @@ def test_finer_cells_compare_fewer_pairs_and_lose_none():
         assert all(finer < 0.6 * coarser for coarser, finer in pairwise(shares)), shares
 
 
+def test_vectors_are_written_few_times_in_tables_up_to_a_million():
+    settings = [f for least_rows, f in near_embeddings.FINENESS.items() if least_rows < 1_000_000]
+    assert max(f.tables * f.entered for f in settings) <= 12
+
+
 @pytest.mark.parametrize("fineness", [None, *list(near_embeddings.FINENESS.values())[2::3]])
 def test_near_embeddings_match_brute_force(spark, fineness):
     random_numbers = np.random.default_rng(2)
