@@ -1,14 +1,17 @@
 """Physical plans: filters reach the scan, top-1 per group is limited before the shuffle, aggregations stay
 hash-based, staging is computed once per report, and no job evaluates Python per row."""
 
+import datetime
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadpulse import jobs, schemas
+from roadpulse import jobs, schemas, session
 from roadpulse.operators import snapshots
-from roadpulse.plans import models
-from roadpulse.sources import lake
+from roadpulse.plans import ingest, models
+from roadpulse.sources import archive, lake, tables
 
 
 def plan(df) -> str:
@@ -72,3 +75,31 @@ def test_no_python_evaluation(spark, sf0001, name):
 def test_carry_forward_adds_no_shuffle_after_poll_dedup(spark, sf0001):
     text = plan(jobs.carry_forward_updated(spark, sf0001))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_inferred_table_is_read_from_few_files(spark, scratch_dir):
+    # Made-up feed responses: an empty record, a record with a stamp of its own, a nested key named like the stamp.
+    records = ['{}', '{"a": 1, "ingestion_time": 5}', '{"b": {"ingestion_time": 7}}']
+    rows = [(f"p{i}", datetime.datetime(2026, 1, 1, 0, i), f"[{records[i % 3]}]") for i in range(18)]
+    polls = spark.createDataFrame(rows, "poll_id string, polled_at timestamp, payload string")
+    archive.write_archive(archive.archive_arrays(snapshots.valid_polls(polls)), scratch_dir)
+    stamped = {r.poll_id: json.loads(r.record) for r in archive.read_archive(spark, scratch_dir).collect()}
+    assert stamped["p0"] == {"ingestion_time": "2026-01-01T00:00:00"}
+    assert stamped["p1"] == {"a": 1, "ingestion_time": "2026-01-01T00:01:00"}
+    assert stamped["p2"] == {"b": {"ingestion_time": 7}, "ingestion_time": "2026-01-01T00:02:00"}
+    table = archive.infer_table(spark, scratch_dir)
+    assert table.columns == ["a", "b", "ingestion_time"] and table.count() == 18
+    assert len(table.inputFiles()) < 18
+
+
+def test_compaction_writes_the_table_once(spark, scratch_dir):
+    rows = [(i % 50, datetime.datetime(2026, 1, 1 + i % 5), "roadwork") for i in range(100)]
+    raw = spark.createDataFrame(rows, "ID bigint, LastUpdated timestamp, EventType string")
+    missing = [F.lit(None).cast(t).alias(n) for n, t in schemas.RAW_FIELDS if n not in raw.columns]
+    path = f"{scratch_dir}/raw"
+    tables.write_raw(raw.select("*", *missing), path)
+    stored = session.local_path(session.checkpoint_root(spark))
+    copies = [name for name in os.listdir(stored) if name.startswith("compaction")]
+    ingest.compact(spark, path)
+    assert [name for name in os.listdir(stored) if name.startswith("compaction")] == copies
+    assert sorted(r.ID for r in tables.read_raw(spark, path).collect()) == list(range(50))
