@@ -22,7 +22,9 @@ def archive_arrays(parsed: DataFrame) -> DataFrame:
     """``(archive_time, poll_id, array)`` for valid, non-empty parsed polls; records are stamped in place
     on the array, without splitting the poll."""
     stamp = snapshots.stamp_text(F.col("polled_at"))
-    stamped = jsontext.with_member_each(F.col("records"), "ingestion_time", stamp)
+    stamped = F.transform("records", lambda record: jsontext.with_new_member(record, "ingestion_time", stamp))
+    by_key = F.exists("records", lambda record: F.contains(record, F.lit('"ingestion_time"')))
+    stamped = F.when(by_key, jsontext.with_member_each(F.col("records"), "ingestion_time", stamp)).otherwise(stamped)
     return parsed.where(F.size("records") > 0).select(
         times.archive_label(F.col("polled_at")).alias("archive_time"),
         "poll_id",
