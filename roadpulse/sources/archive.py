@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse import session
 from roadpulse.functions import jsontext, times
 from roadpulse.operators import snapshots
 
@@ -52,11 +53,14 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_table(spark: SparkSession, root: str) -> DataFrame:
     """The archived records as a table: columns are the union of keys, missing values null, types
-    inferred by Spark's JSON reader (nested objects become structs)."""
+    inferred by Spark's JSON reader (nested objects become structs).  The records are first written as lines of few
+    files, since the reader goes through its files twice."""
+    lines = session.fresh_dir(spark, "archived-records")
     try:
-        table = spark.read.option("multiLine", True).option("maxStringLen", jsontext.STRICT["maxStringLen"]).json(root)
+        read_archive(spark, root).select("record").write.text(lines)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], "ingestion_time string")  # nothing is archived
-    return table.drop("archive_time", "poll_id")
+    table = spark.read.option("maxStringLen", jsontext.STRICT["maxStringLen"]).json(lines)
+    return table.drop("archive_time", "poll_id") if table.columns else spark.createDataFrame([], "ingestion_time string")
