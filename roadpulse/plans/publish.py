@@ -52,8 +52,9 @@ def archive_and_publish(spark: SparkSession, polls: DataFrame, archive_root: str
     distinct = snapshots.distinct_polls(polls)
     parsed = snapshots.parse_polls(distinct).where("valid")
     archive.write_archive(archive.archive_arrays(parsed), archive_root)
-    archived = archive.read_archive(spark, archive_root).join(
-        distinct.select("poll_id"), "poll_id", "left_semi")
+    # Stored, as sending, rejecting and counting each use the records: the archive's many files are read once.
+    archived = tables.stored(archive.read_archive(spark, archive_root).join(
+        distinct.select("poll_id"), "poll_id", "left_semi"), "archived-records")
     publish_records(archived.select("poll_id", "pos", "record"), sink, now)
     return poll_outcomes(distinct, archived)
 
