@@ -15,8 +15,9 @@ columns pass through.
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterable
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -33,7 +34,8 @@ LONG_WORD = 200
 # The recursion keeps the rows of all its rounds: about half the square of a word's length for each word.
 ROWS_AT_A_TIME = 5_000_000
 TOKENS_AT_A_TIME = 500_000
-KNOWN_WORDS = 100_000
+# Beyond this many known words, a task keeps those of its latest texts, the frequent ones among them.
+KNOWN_WORDS = 300_000
 
 # A row is a token and its right neighbour, with the rank of what the two merge into (null: nothing).  Each round
 # takes every word's lowest (rank, position), drops that row, gives its neighbours the merged token and closes the
@@ -95,7 +97,7 @@ class Codec:
         lines = map(bytes.split, ranks_file.splitlines())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, array] = {}  # tokens as 32-bit integers
         self.db = duckdb.connect(config={"threads": "1", "memory_limit": "300MB", "temp_directory": ""})
         merges = np.array([
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
@@ -118,9 +120,9 @@ class Codec:
         for word in words:
             data = word.encode("utf-8", "replace")
             if data in self.ranks:
-                self.words[word] = (self.ranks[data],)
+                self.words[word] = array("i", (self.ranks[data],))
             elif len(data) >= LONG_WORD:
-                self.words[word] = tuple(merge_long(data, self.ranks))
+                self.words[word] = array("i", merge_long(data, self.ranks))
             else:
                 short.append((word, data))
         rows = np.cumsum([len(data) ** 2 // 2 for _, data in short]) // ROWS_AT_A_TIME
@@ -138,21 +140,22 @@ class Codec:
         left = np.flatnonzero(owner[:-1] == owner[1:])
         self._table("pairs", word=owner[left], pos=within[left], token=letters[left], next_token=letters[left + 1])
         found = self.db.execute(CONTRACT_SQL).fetchnumpy()
-        firsts = found["token"][found["pos"] == 0].tolist()
-        others, ends = found["next_token"].tolist(), np.cumsum(np.bincount(found["word"], minlength=len(words))).tolist()
-        for (word, _), first, begin, end in zip(words, firsts, [0, *ends], ends, strict=False):
-            self.words[word] = (first, *others[begin:end])
+        firsts = np.flatnonzero(found["pos"] == 0)
+        tokens = np.insert(found["next_token"], firsts, found["token"][firsts]).astype(np.int32).tobytes()
+        ends = 4 * np.cumsum(np.bincount(found["word"], minlength=len(words)) + 1)
+        for (word, _), (begin, end) in zip(words, pairwise([0, *ends.tolist()]), strict=True):
+            self.words[word] = array("i", tokens[begin:end])
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a run of words, and how many tokens each word has."""
         distinct = words.dictionary_encode()
         texts = distinct.dictionary.to_pylist()
         if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
+            self.words = {text: self.words[text] for text in texts if text in self.words}
         self.learn([text for text in texts if text not in self.words])
         tokens = [self.words[text] for text in texts]
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter(chain.from_iterable(tokens), np.int32)
+        flat = np.frombuffer(b"".join(tokens), np.int32)
         at = distinct.indices.to_numpy()
         # Word i's tokens lie at starts[at[i]] in ``flat``: gather them in text order.
         counts = lengths[at]

@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -295,3 +296,15 @@ def test_stages_keep_columns_named_like_their_own(spark, sf0001):
         assert docs.columns == ["doc_id", "text", "source", *names]
     rows = docs.collect()
     assert rows and all(row[name] == f"{name} {row.doc_id}" for row in rows for name in names)
+
+
+def test_frequent_words_stay_known(monkeypatch):
+    """Words of the latest texts are not encoded again when the encoder has met too many words."""
+    with open(RANKS, "rb") as file:
+        codec = byte_pairs.Codec(file.read())
+    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 2)
+    codec.encode(pa.array(["qzxqq", "wvwvx", "kjkjq"]))
+    learnt, learn = [], codec.learn
+    monkeypatch.setattr(codec, "learn", lambda words: learn(learnt.append(list(words)) or learnt[-1]))
+    codec.encode(pa.array(["qzxqq", "new", "qzxqq"]))
+    assert learnt == [["new"]] and set(codec.words) == {"qzxqq", "new"}
