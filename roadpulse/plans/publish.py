@@ -62,8 +62,7 @@ def archive_and_publish(spark: SparkSession, polls: DataFrame, archive_root: str
 def poll_counts(records: DataFrame) -> DataFrame:
     """``(poll_id, published, rejected)`` from records ``(poll_id, pos, record)``: a record is published
     when it holds every mandatory message key."""
-    keys = F.json_object_keys("record")
-    complete = F.forall(F.array(*[F.lit(k) for k in schemas.MESSAGE_FIELDS]), lambda k: F.array_contains(keys, k))
+    complete = F.size(messages.missing_keys(F.json_object_keys("record"), schemas.MESSAGE_FIELDS)) == 0
     return records.groupBy("poll_id").agg(
         F.count(F.when(complete, F.lit(1))).cast("bigint").alias("published"),
         F.count(F.when(~complete, F.lit(1))).cast("bigint").alias("rejected"),

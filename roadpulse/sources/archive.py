@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadpulse import session
 from roadpulse.functions import jsontext, times
 from roadpulse.operators import snapshots
+from roadpulse.sources import tables
 
 READ_SCHEMA = "value string, archive_time string, poll_id string"
 
@@ -35,11 +36,7 @@ def archive_arrays(parsed: DataFrame) -> DataFrame:
 
 def write_archive(arrays: DataFrame, root: str) -> None:
     """One file per poll; rewriting a poll replaces only its own file."""
-    (
-        arrays.repartition("archive_time", "poll_id")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("archive_time", "poll_id").text(root)
-    )
+    tables.write_text_partitions(arrays.repartition("archive_time", "poll_id"), root, "archive_time", "poll_id")
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
