@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,3 +234,25 @@ def test_lake_line_numbers_survive_file_splits(spark, sf001, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == expected
+
+
+def test_compaction_shuffles_rows_once_and_splits_large_days(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "SLICE_ROWS", 2)
+    days = ["DATE'2026-10-19'"] * 7 + ["DATE'2026-10-20'", "CAST(NULL AS DATE)"]
+    values = ", ".join(f"({i}, {day})" for i, day in enumerate(days))
+    rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(ID, updated_day)")
+    raw = rows.select(*[F.col("ID").cast("bigint") if n == "ID" else F.lit(None).cast(t).alias(n) for n, t in schemas.RAW_FIELDS],
+                      "updated_day")
+    distinct = ingest._distinct_by_day(raw.unionByName(raw))
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(updated_day#\d+, _slice", plan)) == 1
+    assert "Exchange hashpartitioning(ID" not in plan
+    assert sorted(r.ID for r in distinct.collect()) == list(range(9))
+
+
+def test_rewritten_text_partitions_replace_only_their_own(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "texts")
+    for rows in ([("a", "1"), ("b", "2")], [("b", "3"), ("c", "4")]):
+        tables.write_text_partitions(spark.createDataFrame(rows, "name string, value string"), root, "name")
+        assert all(entry.startswith("name=") for entry in os.listdir(root))
+    assert {tuple(r) for r in spark.read.text(root).select("name", "value").collect()} == {("a", "1"), ("b", "3"), ("c", "4")}
