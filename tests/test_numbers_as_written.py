@@ -47,3 +47,11 @@ def test_malformed_numbers_are_still_refused(spark):
     assert snapshots.snapshot_records(polls(spark, ['{"Latitude":01.50}'])).count() == 0
     long = spark.range(1).select(F.concat(F.lit('["'), F.repeat(F.lit('a\\"1.50 '), 200_000), F.lit('",1.50]')).alias("text"))
     assert long.select(jsontext.element_texts(F.col("text"))[1]).head()[0] == "1.50"
+
+
+def test_lake_line_keeps_numbers_beyond_a_double(spark):
+    """Made-up record: such a number was written as the text "Infinity"."""
+    polls = spark.createDataFrame([("p", datetime.datetime(2026, 1, 1), '[{"ID": 7, "Reported": 1E400, "Latitude": 42.50}]')],
+                                  schemas.FEED_POLL_SCHEMA)
+    line = snapshots.normalize(snapshots.snapshot_records(polls)).head()["line"]
+    assert '"ID": 7, ' in line and '"Reported": 1E400, ' in line and '"Latitude": 42.50, ' in line

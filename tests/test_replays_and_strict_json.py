@@ -103,3 +103,21 @@ def test_very_long_values_are_archived_and_published(spark, scratch_dir):
     outcome = publish.archive_and_publish(spark, row, f"{scratch_dir}/archive", sink).collect()
     assert [(r.archived, r.published, r.rejected) for r in outcome] == [(True, 1, 0)]
     assert spark.read.parquet(f"{scratch_dir}/topic").select(F.length("value")).first()[0] > 21_000_000
+
+
+def test_lines_are_hooked_and_typed_in_one_pass(spark):
+    """Made-up lines: each comes out once, with what the hook rejects unchanged, and is read once."""
+    times = '"LastUpdated": "2026-01-01T00:00:00", "ingestion_time": "2026-01-01T00:00:00"'
+    good, dropped, untyped = '{"ID": 1, %s}' % times, '{"ID": 2, %s}' % times, '{"ID": "x", %s}' % times
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        reads.add(1)
+        return line
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize([good, dropped, untyped, "no json"]).map(
+        lambda line: (counted(line),)), "line string")
+    typed = typed_load.hook_and_type(lines, lambda line: F.when(~line.contains('"ID": 2'), F.concat(line, F.lit(" "))))
+    assert {(r.line, r.ID, r.reason) for r in typed.collect()} == {
+        (good + " ", 1, None), (dropped, 2, "json"), (untyped + " ", None, "ID"), ("no json", None, "json")}
+    assert reads.value == 4
