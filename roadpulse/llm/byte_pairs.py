@@ -32,8 +32,8 @@ SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 LONG_WORD = 200
 # The recursion keeps the rows of all its rounds: about half the square of a word's length for each word.
-ROWS_AT_A_TIME = 5_000_000
-TOKENS_AT_A_TIME = 500_000
+ROWS_AT_A_TIME = 1_000_000
+TOKENS_AT_A_TIME = 200_000
 # Beyond this many known words, a task keeps those of its latest texts, the frequent ones among them.
 KNOWN_WORDS = 300_000
 
@@ -90,29 +90,39 @@ def read_file(path: str) -> bytes:
         return file.read()
 
 
-class Codec:
-    """A task's encoder and decoder: the vocabulary in DuckDB, and the tokens of the words met so far."""
+def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+
+
+class _Tables:
+    """A task's DuckDB tables.  Memory that a query has freed goes back to the machine at once, as a Python worker outlives
+    its tasks."""
+
+    def __init__(self):
+        self.db = duckdb.connect(config={
+            "threads": "1", "memory_limit": "300MB", "temp_directory": "", "allocator_flush_threshold": "1MB",
+            "allocator_bulk_deallocation_flush_threshold": "1MB"})
+
+    def _table(self, name: str, **columns) -> None:
+        self.db.register("incoming", pa.table(columns))
+        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
+        self.db.unregister("incoming")
+
+
+class Codec(_Tables):
+    """A task's encoder: the merge table, and the tokens of the words met so far."""
 
     def __init__(self, ranks_file: bytes):
-        lines = map(bytes.split, ranks_file.splitlines())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        super().__init__()
+        self.ranks = read_ranks(ranks_file)
         self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, array] = {}  # tokens as 32-bit integers
-        self.db = duckdb.connect(config={"threads": "1", "memory_limit": "300MB", "temp_directory": ""})
         merges = np.array([
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items() for cut in range(1, len(token))
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         ], np.int32).reshape(-1, 3)
         self._table("merges", token=merges[:, 0], next_token=merges[:, 1], rank=merges[:, 2])
-        # Bytes travel as text with one character (U+0000 to U+00FF) for each.
-        self._table("vocabulary", token=np.array(list(self.ranks.values())),
-                    bytes=[token.decode("latin-1") for token in self.ranks])
-
-    def _table(self, name: str, **columns) -> None:
-        self.db.register("incoming", pa.table(columns))
-        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
-        self.db.unregister("incoming")
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words into ``self.words``."""
@@ -162,6 +172,16 @@ class Codec:
         shift = np.repeat((np.cumsum(lengths) - lengths)[at] - (np.cumsum(counts) - counts), counts)
         return flat[np.arange(len(shift)) + shift], counts
 
+
+class Decoder(_Tables):
+    """A task's decoder: the vocabulary alone."""
+
+    def __init__(self, ranks_file: bytes):
+        super().__init__()
+        ranks = read_ranks(ranks_file)
+        # Bytes travel as text with one character (U+0000 to U+00FF) for each.
+        self._table("vocabulary", token=np.array(list(ranks.values())), bytes=[token.decode("latin-1") for token in ranks])
+
     def decode(self, tokens: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The bytes of each token sequence; sequence i ends before ``ends[i]`` and begins where the one before ends."""
         owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
@@ -203,28 +223,28 @@ def merge_long(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts if part is not None]
 
 
-_codecs: dict[int, Codec] = {}
+_held: dict[tuple[type, int], Codec | Decoder] = {}
 
 
-def _codec(ranks_file: bytes) -> Codec:
-    """The codec of this Python worker, which keeps it from task to task."""
-    key = hash(ranks_file)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(ranks_file)
-    return _codecs[key]
+def held[T: (Codec, Decoder)](kind: type[T], ranks_file: bytes) -> T:
+    """The encoder or decoder of this Python worker, which keeps the one it used last from task to task."""
+    key = kind, hash(ranks_file)
+    if key not in _held:
+        _held.clear()
+        _held[key] = kind(ranks_file)
+    return _held[key]
 
 
 def encode(df: DataFrame, ranks_path: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of ``text_column`` as an array column.
 
     The driver reads the vocabulary, a file of about a megabyte, and sends it to the executors.  Store
-    the result before decoding it, so that a task holds one codec and nothing is encoded twice.
+    the result before decoding it, so that nothing is encoded twice.
     """
     ranks_file = df.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def make(texts: pa.Array) -> pa.Array:
-        codec, ends, ids = _codec(ranks_file.value), texts.offsets.to_numpy() - texts.offsets[0].as_py(), []
+        codec, ends, ids = held(Codec, ranks_file.value), texts.offsets.to_numpy() - texts.offsets[0].as_py(), []
         words, counts = texts.flatten(), []
         for begin in range(0, len(words), TOKENS_AT_A_TIME):
             run, lengths = codec.encode(words[begin:begin + TOKENS_AT_A_TIME])
@@ -243,7 +263,7 @@ def decode(df: DataFrame, ranks_path: str, ids_column: str = "token_ids", bytes_
 
     def make(ids: pa.Array) -> pa.Array:
         ends = ids.offsets.to_numpy()[1:] - ids.offsets[0].as_py()
-        return pa.array(_codec(ranks_file.value).decode(ids.flatten().to_numpy(), ends), pa.binary())
+        return pa.array(held(Decoder, ranks_file.value).decode(ids.flatten().to_numpy(), ends), pa.binary())
 
     known = F.coalesce(F.col(ids_column), F.array().cast("array<int>"))
     return with_arrow_column(df, known, bytes_column, "binary", make)

@@ -72,5 +72,7 @@ def with_arrow_column(df: DataFrame, source: Column, name: str, kind: str, make:
         for batch in batches:
             made = make(batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], names=[*batch.schema.names[:-1], "made"])
+            # The worker stays for later tasks, so what earlier batches took goes back to the machine.
+            pa.default_memory_pool().release_unused()
 
     return given.mapInArrow(run, ", ".join([*fields, f"made {kind}"])).toDF(*kept, name)

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import base64
 import os
 import random
+import weakref
 from collections import Counter
 from itertools import pairwise
 
@@ -308,3 +309,14 @@ def test_frequent_words_stay_known(monkeypatch):
     monkeypatch.setattr(codec, "learn", lambda words: learn(learnt.append(list(words)) or learnt[-1]))
     codec.encode(pa.array(["qzxqq", "new", "qzxqq"]))
     assert learnt == [["new"]] and set(codec.words) == {"qzxqq", "new"}
+
+
+def test_decoding_lets_go_of_the_encoder():
+    """A Python worker that has encoded texts and now decodes some holds the vocabulary only, not the words it has met."""
+    with open(RANKS, "rb") as file:
+        data = file.read()
+    ids, _ = byte_pairs.held(byte_pairs.Codec, data).encode(pa.array(["qzxqq", " wvwvx"]))
+    encoder = weakref.ref(byte_pairs.held(byte_pairs.Codec, data))
+    assert encoder() is not None
+    assert byte_pairs.held(byte_pairs.Decoder, data).decode(ids, np.array([len(ids)])) == [b"qzxqq wvwvx"]
+    assert encoder() is None
